@@ -101,7 +101,8 @@ def upsert_columns(spark: SparkSession, path: str, rows: DataFrame, keys, update
         return
     touched = rows.select(*partition_by).distinct() if partition_by else None
     old_part = old.join(touched, partition_by, "left_semi") if partition_by else old
-    merged = merge_columns(old_part, rows, keys, update_cols, keep_cols)
+    extra = [p for p in partition_by if p not in keys and p not in update_cols and p not in keep_cols]
+    merged = merge_columns(old_part, rows, keys, update_cols, list(keep_cols) + extra)
     merged = merged.select(*old.columns).checkpoint()
     _write(merged, path, "overwrite", partition_by)
 
