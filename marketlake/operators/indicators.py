@@ -42,7 +42,8 @@ def _order_key(time_col: str = "log_dt") -> Column:
     return F.unix_seconds(F.col(time_col)) * (F.lit(_DAY) / step_seconds()).cast("bigint")
 
 
-_ZERO = F.lit(0).cast("decimal(38,18)")
+def _zero() -> Column:
+    return F.lit(0).cast("decimal(38,18)")
 
 
 def _with_range_means(df: DataFrame, w: Window, price: Column, horizons) -> DataFrame:
@@ -58,7 +59,7 @@ def _with_range_means(df: DataFrame, w: Window, price: Column, horizons) -> Data
     out = out.select("*", *extra)
     means = []
     for n in horizons:
-        total = F.coalesce(F.col("_s_now"), _ZERO) - F.coalesce(F.col(f"_s_{n}"), _ZERO)
+        total = F.coalesce(F.col("_s_now"), _zero()) - F.coalesce(F.col(f"_s_{n}"), _zero())
         count = F.col("_c_now") - F.coalesce(F.col(f"_c_{n}"), F.lit(0))
         means.append(F.when(count > 0, total.cast("double") / count.cast("double")).alias(f"ma_{n}"))
     helpers = ["_s_now", "_c_now"] + [f"_{x}_{n}" for n in horizons for x in ("s", "c")]
