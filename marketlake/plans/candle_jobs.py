@@ -195,3 +195,55 @@ def price_correlation(spark: SparkSession, root: str, venue: str = "spot_a", gra
     """Pearson correlation of opening prices for every market pair on shared times."""
     c = stored_candles(spark, root, venue, grain).select("market", "log_dt", F.col("opening_price").alias("x"))
     return an.pairwise_correlation(c, grain_step(grain) * chunk_steps)
+
+
+# DuckDB statements of what some of these jobs return, over views named
+# after the stored tables; the tests compare the jobs with them.
+DEDUP_CANDLES_SQL = """
+SELECT venue, grain, market, log_dt, opening_price, trade_price, high_price, low_price, volume, amount, fetched_at
+FROM (SELECT *, row_number() OVER (PARTITION BY venue, grain, market, log_dt ORDER BY fetched_at DESC) AS rn
+      FROM candles) WHERE rn = 1
+"""
+
+DISTINCT_MARKETS_SQL = """
+SELECT venue, grain, count(DISTINCT market) AS markets, min(market) AS first_market, max(market) AS last_market
+FROM candles GROUP BY venue, grain
+"""
+
+HIGH_WATER_MARKS_SQL = """
+SELECT venue, grain, market, max(log_dt) AS max_log_dt,
+       max(max(log_dt)) OVER (PARTITION BY venue, grain) AS venue_max_log_dt
+FROM candles GROUP BY venue, grain, market
+"""
+
+DUPLICATE_AUDIT_SQL = """
+WITH c AS (SELECT *, count(*) OVER (PARTITION BY venue, grain, market, log_dt, opening_price, trade_price,
+                                     high_price, low_price, volume, amount, fetched_at) AS copies FROM candles)
+SELECT venue, grain, market, log_dt, opening_price, trade_price, high_price, low_price, volume, amount,
+       fetched_at, copies FROM c WHERE copies > 1
+"""
+
+CANDLE_METRICS_SQL = """
+WITH d AS (""" + DEDUP_CANDLES_SQL + """)
+SELECT venue, grain, market, log_dt,
+       CASE WHEN low_price <> 0 THEN (high_price - low_price) / low_price END AS range,
+       CASE WHEN opening_price <> 0 THEN (trade_price - opening_price) / opening_price END AS diff,
+       CASE WHEN low_price <> 0 THEN abs(1 - high_price / low_price) END AS price_range
+FROM d
+"""
+
+MARKET_MEAN_PROFILE_SQL = """
+WITH d AS (""" + DEDUP_CANDLES_SQL + """)
+SELECT market, avg(opening_price) AS opening_price, avg(trade_price) AS trade_price, avg(high_price) AS high_price,
+       avg(low_price) AS low_price, avg(volume) AS volume, avg(amount) AS amount,
+       avg(CASE WHEN low_price <> 0 THEN abs(1 - high_price / low_price) END) AS price_range
+FROM d WHERE venue = 'perp_a' AND grain = '1d' GROUP BY market
+"""
+
+MARKET_MEDIAN_PROFILE_SQL = """
+WITH d AS (""" + DEDUP_CANDLES_SQL + """)
+SELECT market, median(opening_price) AS opening_price, median(trade_price) AS trade_price,
+       median(high_price) AS high_price, median(low_price) AS low_price, median(volume) AS volume,
+       median(amount) AS amount, median(CASE WHEN low_price <> 0 THEN abs(1 - high_price / low_price) END) AS price_range
+FROM d WHERE venue = 'perp_a' AND grain = '1d' GROUP BY market
+"""

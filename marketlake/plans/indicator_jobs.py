@@ -73,3 +73,17 @@ def indicator_refresh(spark: SparkSession, root: str, target: str | None = None)
 def flagship(spark: SparkSession, root: str) -> DataFrame:
     """Which markets crossed, and when: indicator rows with their cross flags."""
     return ind.indicators(stored_candles(spark, root))
+
+
+# DuckDB statement of the per-candle averages: every grain's step scaled to
+# 86400 units, so a horizon of N steps is a RANGE of N * 86400 - 1 units.
+MOVING_AVERAGES_SQL = """
+WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY venue, grain, market, log_dt
+                                                       ORDER BY fetched_at DESC) AS rn FROM candles) WHERE rn = 1),
+k AS (SELECT *, epoch(log_dt)::BIGINT * (86400 // CASE grain WHEN '5m' THEN 300 WHEN '1h' THEN 3600
+                                                  WHEN '4h' THEN 14400 ELSE 86400 END) AS k FROM d)
+SELECT venue, grain, market, log_dt,
+""" + ",\n".join(
+    f"  avg(trade_price) OVER (PARTITION BY venue, grain, market ORDER BY k "
+    f"RANGE BETWEEN {n * 86400 - 1} PRECEDING AND CURRENT ROW) AS ma_{n}"
+    for n in ind.HORIZONS) + "\nFROM k\n"

@@ -179,3 +179,28 @@ def feed_latency_stats(spark: SparkSession, root: str) -> DataFrame:
     return an.feed_latency(read_table(spark, root, "feed_timings"))
 
 
+
+
+# DuckDB statements of what some of these jobs return.
+KRW_MARKETS_SQL = """
+SELECT DISTINCT ON (venue, market) venue, market, symbol, korean_name, english_name,
+       delisted_at IS NOT NULL AS delisted
+FROM listings WHERE starts_with(market, 'KRW-')
+"""
+
+MARKET_CAP_RANKING_SQL = """
+SELECT (row_number() OVER (ORDER BY capitalization DESC, symbol) - 1)::INTEGER AS rank, symbol, capitalization,
+       now_supply, max_supply
+FROM coin_supply WHERE capitalization IS NOT NULL
+"""
+
+FEED_LATENCY_STATS_SQL = """
+WITH t AS (SELECT DISTINCT ON (feed, seq) * FROM feed_timings WHERE seq >= 1),
+b AS (SELECT feed, (seq - 1) // 1000 + 1 AS k, count(*) AS n, avg(recv_time) AS avg_recv,
+             avg(process_time) AS avg_process, avg(total_time) AS avg_total,
+             max(CASE WHEN seq = ((seq - 1) // 1000 + 1) * 1000 THEN elapsed END) AS e
+      FROM t GROUP BY feed, k)
+SELECT feed, k * 1000 AS block_end, avg_recv, avg_process, avg_total,
+       CASE WHEN e <> 0 THEN k * 1000 / e END AS msgs_per_sec
+FROM b WHERE n = 1000
+"""

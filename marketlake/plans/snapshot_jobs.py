@@ -328,3 +328,28 @@ def snapshot_price_upsert(spark: SparkSession, root: str, cut=None, target: str
     upsert_columns(spark, path, incoming.withColumn("date", F.to_date("log_dt")), ["market", "log_dt"],
                    ["price"], ["volume", "funding_rate"], ["date"])
     return spark.read.parquet(path).select("market", "log_dt", "price", "volume", "funding_rate")
+
+
+# DuckDB statements of what some of these jobs return.
+DOMESTIC_PREMIUM_SQL = """
+SELECT DISTINCT venue, market, log_dt,
+       CASE WHEN price_foreign <> 0 THEN price / price_foreign - 1 END AS premium
+FROM market_snapshots
+"""
+
+LATEST_SNAPSHOT_SQL = """
+SELECT venue, market, log_dt, price, volume, amount, price_foreign
+FROM (SELECT *, row_number() OVER (PARTITION BY venue, market ORDER BY log_dt DESC) AS rn
+      FROM (SELECT DISTINCT * FROM market_snapshots WHERE venue = 'spot_b'))
+WHERE rn = 1
+"""
+
+ROLLING_VOLUME_STATS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM market_snapshots WHERE venue = 'spot_a'),
+w AS (SELECT market, log_dt, volume,
+             count(*) OVER f AS n, count(volume) OVER f AS nv, avg(volume) OVER f AS m, stddev_samp(volume) OVER f AS sd
+      FROM s WINDOW f AS (PARTITION BY market ORDER BY log_dt ROWS BETWEEN 11 PRECEDING AND CURRENT ROW))
+SELECT market, log_dt, volume, CASE WHEN n = 12 AND nv = 12 THEN m END AS mean_12,
+       CASE WHEN n = 12 AND nv = 12 THEN sd END AS std_12
+FROM w
+"""
