@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlake.operators import indicators as ind
 from marketlake.plans.common import earliest_time, latest_time, stored_candles
