@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -38,3 +38,13 @@ def has_key(c, key: str) -> Column:
 def field(c, path: str) -> Column:
     """Text of a field by JSON path; NULL when absent or JSON null."""
     return F.get_json_object(_col(c), path)
+
+
+def parse_once(df: DataFrame, column: str, schema, alias: str) -> DataFrame:
+    """Adds ``alias`` = from_json(column, schema), parsed once per row.
+
+    Parsing inside a generator keeps later filters on the parsed fields above
+    it; otherwise the optimizer pushes them below the projection and splits
+    the parse into one from_json per referenced field.
+    """
+    return df.select("*", F.explode(F.array(F.from_json(F.col(column), schema))).alias(alias))

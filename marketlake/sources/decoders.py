@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.jsontext import is_array, is_object
+from marketlake.functions.jsontext import is_array, is_object, parse_once
 from marketlake.functions.numbers import korean_money, text_integer, text_number
 from marketlake.functions.timecols import epoch_ms_to_ts, poll_bucket
 from marketlake.operators.candles import latest_per_key
@@ -87,9 +87,8 @@ def daily_spot_candles(responses: DataFrame) -> DataFrame:
 def futures_candle_responses(responses: DataFrame) -> DataFrame:
     """Perpetual candle responses: status 200, code 00000 and a data array."""
     src = _ok(responses.where((F.col("venue") == "perp_a") & F.col("endpoint").startswith("candles/")))
-    j = F.from_json("body", FUTURES_CANDLE_BODY)
-    return (src.withColumn("_j", j)
-            .where(is_object(F.col("body")) & (F.col("_j.code") == "00000") & F.col("_j.data").isNotNull()))
+    return (parse_once(src, "body", FUTURES_CANDLE_BODY, "_j")
+            .where((F.col("_j.code") == "00000") & F.col("_j.data").isNotNull() & is_object(F.col("body"))))
 
 
 def futures_candles(responses: DataFrame) -> DataFrame:
@@ -143,9 +142,9 @@ def futures_ticker_elements(responses: DataFrame, require: str = "code") -> Data
     (msg success).
     """
     src = _ok(responses.where((F.col("venue") == "perp_a") & (F.col("endpoint") == "tickers")))
-    src = src.dropDuplicates(["response_id"]).withColumn("_j", F.from_json("body", FUTURES_TICKER_BODY))
+    src = parse_once(src.dropDuplicates(["response_id"]), "body", FUTURES_TICKER_BODY, "_j")
     good = (F.col("_j.code") == "00000") if require == "code" else (F.col("_j.msg") == "success")
-    src = src.where(is_object(F.col("body")) & good & F.col("_j.data").isNotNull())
+    src = src.where(good & F.col("_j.data").isNotNull() & is_object(F.col("body")))
     el = src.select("response_id", "fetched_at", poll_bucket("fetched_at").alias("log_dt"),
                     F.posexplode("_j.data").alias("pos", "e"))
     rows = el.select("response_id", "fetched_at", "log_dt", "pos", F.col("e.symbol").alias("market"),
@@ -198,8 +197,8 @@ def latest_spot_catalog(responses: DataFrame) -> DataFrame:
 def futures_catalog(responses: DataFrame) -> DataFrame:
     """Symbols of the latest usable perpetual contracts listing."""
     src = _ok(responses.where((F.col("venue") == "perp_a") & (F.col("endpoint") == "contracts")))
-    src = src.withColumn("_j", F.from_json("body", FUTURES_CATALOG_BODY))
-    src = src.where(is_object(F.col("body")) & (F.col("_j.code") == "00000") & F.col("_j.data").isNotNull())
+    src = parse_once(src, "body", FUTURES_CATALOG_BODY, "_j")
+    src = src.where((F.col("_j.code") == "00000") & F.col("_j.data").isNotNull() & is_object(F.col("body")))
     latest = latest_response(src, ["venue"])
     el = latest.select("venue", "fetched_at", F.posexplode("_j.data").alias("pos", "e"))
     el = el.select("venue", "fetched_at", "pos", F.col("e.symbol").alias("market"),
@@ -218,7 +217,7 @@ def supply_documents(responses: DataFrame) -> DataFrame:
     are comma-grouped text.
     """
     src = _ok(responses.where((F.col("venue") == "spot_a") & (F.col("endpoint") == "coin/supply")))
-    src = src.withColumn("_j", F.from_json("body", SUPPLY_BODY)).where(F.col("_j.data.market_data").isNotNull())
+    src = parse_once(src, "body", SUPPLY_BODY, "_j").where(F.col("_j.data.market_data").isNotNull())
     latest = latest_response(src.withColumn("symbol", F.col("request_key")), ["symbol"])
     md = F.col("_j.data.market_data")
     return latest.select("symbol",
@@ -232,8 +231,8 @@ def coin_info(responses: DataFrame) -> DataFrame:
     """Latest coin information response per code, decoded or marked failed."""
     src = responses.where((F.col("venue") == "spot_b") & (F.col("endpoint") == "coin/info"))
     latest = latest_response(src, ["request_key"])
-    j = F.from_json("body", COIN_INFO_BODY)
-    parsed = latest.withColumn("_j", F.when(F.col("status") == 200, j))
+    parsed = parse_once(latest.withColumn("_b", F.when(F.col("status") == 200, F.col("body"))),
+                        "_b", COIN_INFO_BODY, "_j").drop("_b")
     supply = text_number(F.col("_j.data.marketTotalSupply"))
     price = text_number(F.col("_j.data.yesterdayPrice"))
     ok = ((F.col("status") == 200) & F.col("_j.data.scoinType").isNotNull()
@@ -255,8 +254,8 @@ def foreign_price_polls(responses: DataFrame) -> DataFrame:
     """
     src = responses.where((F.col("venue") == "spot_a") & (F.col("endpoint") == "simple/price"))
     src = src.dropDuplicates(["response_id"])
-    parsed = F.when((F.col("status") == 200) & is_object(F.col("body")), F.from_json("body", FOREIGN_PRICE_BODY))
-    return (src.withColumn("_m", parsed)
+    candidate = F.when((F.col("status") == 200) & is_object(F.col("body")), F.col("body"))
+    return (parse_once(src.withColumn("_b", candidate), "_b", FOREIGN_PRICE_BODY, "_m").drop("_b")
             .withColumn("good", F.col("_m").isNotNull())
             .withColumn("log_dt", poll_bucket("fetched_at")))
 

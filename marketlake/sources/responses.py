@@ -9,23 +9,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.jsontext import field, has_key, is_json, is_object
+from marketlake.functions.jsontext import is_json
 
 REASONS = ["http_status", "empty_body", "not_json", "error_object", "error_code", "no_data"]
 
 
+_SHAPE = "struct<name:string,code:string,data:string>"
+
+
+def _has(keys: Column, key: str) -> Column:
+    return F.coalesce(F.array_contains(keys, F.lit(key)), F.lit(False))
+
+
+def _reason(status: Column, body: Column, keys: Column, shape: Column) -> Column:
+    obj = keys.isNotNull()
+    code = shape["code"]
+    return (F.when(status.isNull() | (status != 200), F.lit("http_status"))
+            .when(body.isNull() | (F.trim(body) == ""), F.lit("empty_body"))
+            .when(~obj & ~is_json(body), F.lit("not_json"))
+            .when(obj & (_has(keys, "error") | (F.coalesce(shape["name"], F.lit("")) == "error")), F.lit("error_object"))
+            .when(obj & code.isNotNull() & (code != "00000"), F.lit("error_code"))
+            .when(obj & _has(keys, "data") & shape["data"].isNull(), F.lit("no_data")))
+
+
 def reject_reason(status="status", body="body") -> Column:
     """First failing check of a response, or NULL when it is usable."""
-    s, b = F.col(status), F.col(body)
-    obj = is_object(b)
-    code = field(b, "$.code")
-    return (F.when(s.isNull() | (s != 200), F.lit("http_status"))
-            .when(b.isNull() | (F.trim(b) == ""), F.lit("empty_body"))
-            .when(~is_json(b), F.lit("not_json"))
-            .when(obj & (has_key(b, "error") | (F.coalesce(field(b, "$.name"), F.lit("")) == "error")),
-                  F.lit("error_object"))
-            .when(obj & code.isNotNull() & (code != "00000"), F.lit("error_code"))
-            .when(obj & has_key(b, "data") & field(b, "$.data").isNull(), F.lit("no_data")))
+    b = F.col(body)
+    return _reason(F.col(status), b, F.json_object_keys(b), F.from_json(b, _SHAPE))
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
@@ -34,8 +44,16 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 
 def with_reason(responses: DataFrame) -> DataFrame:
-    """Responses with their quarantine reason (NULL = usable)."""
-    return responses.withColumn("reason", reject_reason())
+    """Responses with their quarantine reason (NULL = usable).
+
+    The body's keys and the few fields the checks read are parsed once per
+    row inside a generator, so filters on the reason do not re-parse it.
+    """
+    b = F.col("body")
+    parsed = responses.select("*", F.inline(F.array(F.struct(F.json_object_keys(b).alias("_keys"),
+                                                              F.from_json(b, _SHAPE).alias("_shape")))))
+    reason = _reason(F.col("status"), b, F.col("_keys"), F.col("_shape"))
+    return parsed.withColumn("reason", reason).drop("_keys", "_shape")
 
 
 def quarantine(responses: DataFrame) -> DataFrame:
