@@ -202,8 +202,7 @@ def price_correlation(spark: SparkSession, root: str, venue: str = "spot_a", gra
 DEDUP_CANDLES_SQL = """
 SELECT venue, grain, market, log_dt, opening_price, trade_price, high_price, low_price, volume, amount, fetched_at
 FROM (SELECT *, row_number() OVER (PARTITION BY venue, grain, market, log_dt ORDER BY fetched_at DESC) AS rn
-      FROM candles) WHERE rn = 1
-"""
+      FROM candles) WHERE rn = 1"""
 
 DISTINCT_MARKETS_SQL = """
 SELECT venue, grain, count(DISTINCT market) AS markets, min(market) AS first_market, max(market) AS last_market
@@ -247,3 +246,40 @@ SELECT market, median(opening_price) AS opening_price, median(trade_price) AS tr
        median(amount) AS amount, median(CASE WHEN low_price <> 0 THEN abs(1 - high_price / low_price) END) AS price_range
 FROM d WHERE venue = 'perp_a' AND grain = '1d' GROUP BY market
 """
+
+_ROLLUP = """
+SELECT venue, '{grain}' AS grain, market, to_timestamp(slot) AS log_dt,
+       arg_min(opening_price, log_dt) AS opening_price, arg_max(trade_price, log_dt) AS trade_price,
+       max(high_price) AS high_price, min(low_price) AS low_price, sum(volume) AS volume,
+       CASE WHEN count(amount) = count(*) THEN sum(amount) END AS amount, count(*) AS parts
+FROM (SELECT *, (floor((epoch(log_dt) - {offset}) / {seconds}) * {seconds} + {offset})::BIGINT AS slot
+      FROM ({source}))
+GROUP BY venue, market, slot
+"""
+
+RESAMPLE_CANDLES_SQL = " UNION ALL ".join(
+    _ROLLUP.format(grain=g, seconds=sec, offset=0, source=DEDUP_CANDLES_SQL + " AND grain = '5m'")
+    for g, sec in (("1h", 3600), ("4h", 14400), ("1d", 86400)))
+
+KOREAN_DAY_CANDLES_SQL = _ROLLUP.format(grain="1d_kst", seconds=86400, offset=15 * 3600,
+                                        source=DEDUP_CANDLES_SQL + " AND grain = '1h'")
+
+REBASE_SERIES_SQL = """
+SELECT market, log_dt, row_number() OVER w::INTEGER AS t,
+       CASE WHEN first_value(trade_price) OVER w <> 0 THEN trade_price / first_value(trade_price) OVER w END AS y
+FROM (""" + DEDUP_CANDLES_SQL + """) WHERE venue = 'perp_a' AND grain = '1d'
+WINDOW w AS (PARTITION BY market ORDER BY log_dt ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+ALERT_DIGEST_SQL = """
+WITH h AS (SELECT market, log_dt, (high_price - low_price) / low_price AS r,
+                  CASE WHEN opening_price <> 0 THEN (trade_price - opening_price) / opening_price END AS d
+           FROM (""" + DEDUP_CANDLES_SQL + """)
+           WHERE venue = 'perp_a' AND grain = '1h' AND low_price <> 0
+             AND abs((high_price - low_price) / low_price) >= 0.1)
+SELECT log_dt, '- 지난 1시간동안 10%이상 변동 -' || chr(10) ||
+       string_agg(market || ') ' || printf('%.1f', r * 100) || '%, ' || printf('%.1f', d * 100) || '%', chr(10)
+                  ORDER BY market) AS text,
+       count(*) AS hits
+FROM h GROUP BY log_dt
+"""

@@ -74,15 +74,41 @@ def flagship(spark: SparkSession, root: str) -> DataFrame:
     return ind.indicators(stored_candles(spark, root))
 
 
-# DuckDB statement of the per-candle averages: every grain's step scaled to
-# 86400 units, so a horizon of N steps is a RANGE of N * 86400 - 1 units.
-MOVING_AVERAGES_SQL = """
-WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY venue, grain, market, log_dt
-                                                       ORDER BY fetched_at DESC) AS rn FROM candles) WHERE rn = 1),
-k AS (SELECT *, epoch(log_dt)::BIGINT * (86400 // CASE grain WHEN '5m' THEN 300 WHEN '1h' THEN 3600
-                                                  WHEN '4h' THEN 14400 ELSE 86400 END) AS k FROM d)
-SELECT venue, grain, market, log_dt,
-""" + ",\n".join(
-    f"  avg(trade_price) OVER (PARTITION BY venue, grain, market ORDER BY k "
-    f"RANGE BETWEEN {n * 86400 - 1} PRECEDING AND CURRENT ROW) AS ma_{n}"
-    for n in ind.HORIZONS) + "\nFROM k\n"
+# DuckDB statements of the per-candle averages and flags. Every grain's step
+# is scaled to 86400 units, so a horizon of N steps is a RANGE of
+# N * 86400 - 1 units; sums are exact decimals, as in the jobs.
+_DEDUP = """SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY venue, grain, market, log_dt
+                                                      ORDER BY fetched_at DESC) AS rn FROM candles) WHERE rn = 1"""
+_STEP = "CASE grain WHEN '5m' THEN 300 WHEN '1h' THEN 3600 WHEN '4h' THEN 14400 ELSE 86400 END"
+
+
+def _ma_sql(n: int) -> str:
+    frame = f"PARTITION BY venue, grain, market ORDER BY k RANGE BETWEEN {n * 86400 - 1} PRECEDING AND CURRENT ROW"
+    return (f"(sum(trade_price::DECIMAL(38,18)) OVER ({frame}))::DOUBLE / "
+            f"count(trade_price) OVER ({frame}) AS ma_{n}")
+
+
+_KEYED = f"SELECT *, epoch(log_dt)::BIGINT * (86400 // {_STEP}) AS k, {_STEP} AS step FROM ({_DEDUP})"
+
+MOVING_AVERAGES_SQL = (f"SELECT venue, grain, market, log_dt, "
+                       + ", ".join(_ma_sql(n) for n in ind.HORIZONS) + f" FROM ({_KEYED})")
+
+_PREVIOUS = f"""
+SELECT *, CASE WHEN epoch(log_dt) - epoch(lag(log_dt) OVER s) = step THEN lag(ma_10) OVER s END AS p10,
+          CASE WHEN epoch(log_dt) - epoch(lag(log_dt) OVER s) = step THEN lag(ma_34) OVER s END AS p34
+FROM (SELECT venue, grain, market, log_dt, step, {_ma_sql(10)}, {_ma_sql(34)} FROM ({_KEYED}))
+WINDOW s AS (PARTITION BY venue, grain, market ORDER BY log_dt)
+"""
+
+CROSS_SIGNALS_SQL = f"""
+SELECT venue, grain, market, log_dt, ma_10, ma_34,
+       CASE WHEN p10 < p34 AND ma_10 >= ma_34 THEN 1 ELSE 0 END::INTEGER AS golden_cross_10_34,
+       CASE WHEN p10 > p34 AND ma_10 <= ma_34 THEN 1 ELSE 0 END::INTEGER AS dead_cross_10_34
+FROM ({_PREVIOUS})
+"""
+
+PREVIOUS_INDICATOR_SQL = f"""
+SELECT venue, grain, market, log_dt, coalesce(p10, 0.0) AS prev_ma_10, coalesce(p34, 0.0) AS prev_ma_34,
+       p10 IS NOT NULL OR p34 IS NOT NULL AS has_prev
+FROM ({_PREVIOUS})
+"""

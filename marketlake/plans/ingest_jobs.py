@@ -204,3 +204,141 @@ SELECT feed, k * 1000 AS block_end, avg_recv, avg_process, avg_total,
        CASE WHEN e <> 0 THEN k * 1000 / e END AS msgs_per_sec
 FROM b WHERE n = 1000
 """
+
+# Valid trades, one per trade id, as DuckDB states them.
+_TRADES_SQL = """
+SELECT trade_id, any_value(market) AS market, any_value(tms) AS tms, any_value(price) AS price,
+       any_value(volume) AS volume, any_value(side) AS side, min(received_at) AS received_at
+FROM (SELECT json_extract(payload, '$.sid')::BIGINT AS trade_id, json_extract_string(payload, '$.cd') AS market,
+             json_extract(payload, '$.tms')::BIGINT AS tms,
+             TRY_CAST(json_extract_string(payload, '$.tp') AS DOUBLE) AS price,
+             TRY_CAST(json_extract_string(payload, '$.tv') AS DOUBLE) AS volume,
+             json_extract_string(payload, '$.ab') AS side, received_at
+      FROM trade_frames
+      WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+        AND json_extract_string(payload, '$.ty') = 'trade' AND json_type(payload, '$.cd') = 'VARCHAR'
+        AND json_type(payload, '$.tms') IN ('BIGINT', 'UBIGINT')
+        AND json_type(payload, '$.sid') IN ('BIGINT', 'UBIGINT'))
+WHERE price IS NOT NULL AND volume IS NOT NULL
+GROUP BY trade_id
+"""
+
+INGEST_TRADES_SQL = ("SELECT trade_id, market, epoch_ms(tms) AS ts, price, volume, side, received_at FROM ("
+                     + _TRADES_SQL + ")")
+
+BUCKET_VOLUME_SQL = ("SELECT market, epoch_ms((tms // 10000) * 10000) AS log_dt, sum(volume) AS volume FROM ("
+                     + _TRADES_SQL + ") GROUP BY ALL")
+
+CANDLES_FROM_TRADES_SQL = """
+SELECT market, '5m' AS grain, epoch_ms((tms // 300000) * 300000) AS log_dt,
+       arg_min(price, tms::HUGEINT * 100000000000000000 + trade_id) AS opening_price,
+       arg_max(price, tms::HUGEINT * 100000000000000000 + trade_id) AS trade_price,
+       max(price) AS high_price, min(price) AS low_price, sum(volume) AS volume, sum(price * volume) AS amount,
+       count(*) AS trades
+FROM (""" + _TRADES_SQL + """) GROUP BY market, tms // 300000
+"""
+
+RESPONSE_QUARANTINE_SQL = """
+SELECT response_id, venue, endpoint, status,
+  CASE WHEN status IS NULL OR status <> 200 THEN 'http_status'
+       WHEN body IS NULL OR regexp_matches(body, '^\\s*$') THEN 'empty_body'
+       WHEN NOT json_valid(body) THEN 'not_json'
+       WHEN json_type(body) = 'OBJECT' AND (list_contains(json_keys(body), 'error')
+            OR coalesce(json_extract_string(body, '$.name'), '') = 'error') THEN 'error_object'
+       WHEN json_type(body) = 'OBJECT' AND json_extract_string(body, '$.code') <> '00000' THEN 'error_code'
+       WHEN json_type(body) = 'OBJECT' AND list_contains(json_keys(body), 'data')
+            AND json_type(body, '$.data') = 'NULL' THEN 'no_data'
+  END AS reason
+FROM (SELECT DISTINCT ON (response_id) * FROM api_responses)
+"""
+
+INGEST_SUMMARY_SQL = """
+SELECT venue, endpoint, count(*) AS total, count(*) FILTER (WHERE reason IS NULL) AS ok,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS failed
+FROM (""" + RESPONSE_QUARANTINE_SQL + """) GROUP BY venue, endpoint
+"""
+
+_ELEMENTS = """
+SELECT response_id, venue, endpoint, request_key, fetched_at, e, pos
+FROM (SELECT *, unnest(json_extract(body, '$[*]')) AS e, generate_subscripts(json_extract(body, '$[*]'), 1) AS pos
+      FROM api_responses WHERE status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY' AND {where})
+"""
+
+INGEST_SPOT_TICKERS_SQL = """
+SELECT venue, to_timestamp(floor(epoch(fetched_at) / 10) * 10 - 10) AS log_dt, market,
+       arg_max(price, struct_pack(f := fetched_at, r := response_id, p := pos)) AS price
+FROM (SELECT *, json_extract_string(e, '$.market') AS market,
+             TRY_CAST(json_extract_string(e, '$.trade_price') AS DOUBLE) AS price
+      FROM (""" + _ELEMENTS.format(where="venue IN ('spot_a', 'spot_b') AND endpoint = 'ticker'") + """))
+WHERE market IS NOT NULL AND price IS NOT NULL
+GROUP BY venue, market, log_dt
+"""
+
+INGEST_FUTURES_TICKERS_SQL = """
+WITH r AS (SELECT DISTINCT ON (response_id) * FROM api_responses
+           WHERE venue = 'perp_a' AND endpoint = 'tickers' AND status = 200 AND json_valid(body)
+             AND json_type(body) = 'OBJECT' AND json_extract_string(body, '$.msg') = 'success'
+             AND json_type(body, '$.data') = 'ARRAY'),
+e AS (SELECT response_id, fetched_at, unnest(json_extract(body, '$.data[*]')) AS e,
+             generate_subscripts(json_extract(body, '$.data[*]'), 1) AS pos FROM r)
+SELECT response_id, to_timestamp(floor(epoch(fetched_at) / 10) * 10 - 10) AS log_dt,
+       json_extract_string(e, '$.symbol') AS market,
+       arg_max(TRY_CAST(replace(json_extract_string(e, '$.markPrice'), ',', '') AS DOUBLE), pos) AS price,
+       arg_max(TRY_CAST(replace(json_extract_string(e, '$.quoteVolume'), ',', '') AS DOUBLE), pos) AS volume,
+       arg_max(TRY_CAST(replace(json_extract_string(e, '$.fundingRate'), ',', '') AS DOUBLE), pos) AS funding_rate
+FROM e WHERE json_extract_string(e, '$.symbol') IS NOT NULL
+GROUP BY response_id, fetched_at, market
+"""
+
+INGEST_SPOT_CANDLES_SQL = """
+SELECT venue, grain, market, log_dt,
+       arg_max(o, struct_pack(f := fetched_at, r := response_id)) AS opening_price,
+       arg_max(c, struct_pack(f := fetched_at, r := response_id)) AS trade_price,
+       arg_max(h, struct_pack(f := fetched_at, r := response_id)) AS high_price,
+       arg_max(l, struct_pack(f := fetched_at, r := response_id)) AS low_price,
+       arg_max(v, struct_pack(f := fetched_at, r := response_id)) AS volume,
+       arg_max(a, struct_pack(f := fetched_at, r := response_id)) AS amount,
+       max(fetched_at) AS fetched_at
+FROM (SELECT response_id, venue, substr(endpoint, 9) AS grain, fetched_at,
+             json_extract_string(e, '$.market') AS market,
+             TRY_CAST(json_extract_string(e, '$.candle_date_time_utc') AS TIMESTAMP) AS log_dt,
+             TRY_CAST(json_extract_string(e, '$.opening_price') AS DOUBLE) AS o,
+             TRY_CAST(json_extract_string(e, '$.trade_price') AS DOUBLE) AS c,
+             TRY_CAST(json_extract_string(e, '$.high_price') AS DOUBLE) AS h,
+             TRY_CAST(json_extract_string(e, '$.low_price') AS DOUBLE) AS l,
+             TRY_CAST(json_extract_string(e, '$.candle_acc_trade_volume') AS DOUBLE) AS v,
+             TRY_CAST(json_extract_string(e, '$.candle_acc_trade_price') AS DOUBLE) AS a
+      FROM (""" + _ELEMENTS.format(
+    where="venue IN ('spot_a', 'spot_b') AND endpoint IN ('candles/5m', 'candles/1h')") + """))
+WHERE log_dt IS NOT NULL AND market IS NOT NULL
+GROUP BY venue, grain, market, log_dt
+"""
+
+INGEST_FUTURES_CANDLES_SQL = """
+WITH r AS (SELECT * FROM api_responses
+           WHERE venue = 'perp_a' AND starts_with(endpoint, 'candles/') AND status = 200 AND json_valid(body)
+             AND json_type(body) = 'OBJECT' AND json_extract_string(body, '$.code') = '00000'
+             AND json_type(body, '$.data') = 'ARRAY'),
+e AS (SELECT response_id, substr(endpoint, 9) AS grain, request_key AS market, fetched_at,
+             unnest(json_extract(body, '$.data[*]')) AS e FROM r),
+v AS (SELECT response_id, grain, market, fetched_at,
+             epoch_ms(TRY_CAST(json_extract_string(e, '$[0]') AS BIGINT)) AS log_dt,
+             TRY_CAST(json_extract_string(e, '$[1]') AS DOUBLE) AS o,
+             TRY_CAST(json_extract_string(e, '$[2]') AS DOUBLE) AS h,
+             TRY_CAST(json_extract_string(e, '$[3]') AS DOUBLE) AS l,
+             TRY_CAST(json_extract_string(e, '$[4]') AS DOUBLE) AS c,
+             TRY_CAST(json_extract_string(e, '$[5]') AS DOUBLE) AS vol,
+             TRY_CAST(json_extract_string(e, '$[6]') AS DOUBLE) AS a
+      FROM e)
+SELECT grain, market, log_dt,
+       arg_max(o, struct_pack(f := fetched_at, r := response_id)) AS opening_price,
+       arg_max(c, struct_pack(f := fetched_at, r := response_id)) AS trade_price,
+       arg_max(h, struct_pack(f := fetched_at, r := response_id)) AS high_price,
+       arg_max(l, struct_pack(f := fetched_at, r := response_id)) AS low_price,
+       arg_max(vol, struct_pack(f := fetched_at, r := response_id)) AS volume,
+       arg_max(a, struct_pack(f := fetched_at, r := response_id)) AS amount,
+       max(fetched_at) AS fetched_at
+FROM v WHERE log_dt IS NOT NULL AND o IS NOT NULL AND h IS NOT NULL AND l IS NOT NULL AND c IS NOT NULL
+     AND vol IS NOT NULL AND a IS NOT NULL AND market IS NOT NULL
+GROUP BY grain, market, log_dt
+"""

@@ -25,7 +25,7 @@ def _reason(status: Column, body: Column, keys: Column, shape: Column) -> Column
     obj = keys.isNotNull()
     code = shape["code"]
     return (F.when(status.isNull() | (status != 200), F.lit("http_status"))
-            .when(body.isNull() | (F.trim(body) == ""), F.lit("empty_body"))
+            .when(body.isNull() | body.rlike(r"^\s*$"), F.lit("empty_body"))
             .when(~obj & ~is_json(body), F.lit("not_json"))
             .when(obj & (_has(keys, "error") | (F.coalesce(shape["name"], F.lit("")) == "error")), F.lit("error_object"))
             .when(obj & code.isNotNull() & (code != "00000"), F.lit("error_code"))

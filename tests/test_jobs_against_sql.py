@@ -1,5 +1,7 @@
 """Jobs on the sf0.01 tables against DuckDB statements of their results."""
 
+import os
+
 import pytest
 
 from marketlake.plans import candle_jobs, indicator_jobs, ingest_jobs, snapshot_jobs
@@ -17,16 +19,34 @@ CASES = [
     (ingest_jobs.krw_markets, ingest_jobs.KRW_MARKETS_SQL, ["venue", "market"]),
     (ingest_jobs.market_cap_ranking, ingest_jobs.MARKET_CAP_RANKING_SQL, ["symbol"]),
     (ingest_jobs.feed_latency_stats, ingest_jobs.FEED_LATENCY_STATS_SQL, ["feed", "block_end"]),
+    (candle_jobs.resample_candles, candle_jobs.RESAMPLE_CANDLES_SQL, ["venue", "grain", "market", "log_dt"]),
+    (candle_jobs.korean_day_candles, candle_jobs.KOREAN_DAY_CANDLES_SQL, ["venue", "grain", "market", "log_dt"]),
+    (candle_jobs.rebase_series, candle_jobs.REBASE_SERIES_SQL, ["market", "log_dt"]),
+    (candle_jobs.alert_digest, candle_jobs.ALERT_DIGEST_SQL, ["log_dt"]),
+    (indicator_jobs.cross_signals, indicator_jobs.CROSS_SIGNALS_SQL, ["venue", "grain", "market", "log_dt"]),
+    (indicator_jobs.previous_indicator, indicator_jobs.PREVIOUS_INDICATOR_SQL,
+     ["venue", "grain", "market", "log_dt"]),
+    (ingest_jobs.ingest_trades, ingest_jobs.INGEST_TRADES_SQL, ["trade_id"]),
+    (ingest_jobs.bucket_volume, ingest_jobs.BUCKET_VOLUME_SQL, ["market", "log_dt"]),
+    (ingest_jobs.candles_from_trades, ingest_jobs.CANDLES_FROM_TRADES_SQL, ["market", "log_dt"]),
+    (ingest_jobs.response_quarantine, ingest_jobs.RESPONSE_QUARANTINE_SQL, ["response_id"]),
+    (ingest_jobs.ingest_summary, ingest_jobs.INGEST_SUMMARY_SQL, ["venue", "endpoint"]),
+    (ingest_jobs.ingest_spot_tickers, ingest_jobs.INGEST_SPOT_TICKERS_SQL, ["venue", "market", "log_dt"]),
+    (ingest_jobs.ingest_futures_tickers, ingest_jobs.INGEST_FUTURES_TICKERS_SQL, ["response_id", "market"]),
+    (ingest_jobs.ingest_spot_candles, ingest_jobs.INGEST_SPOT_CANDLES_SQL, ["venue", "grain", "market", "log_dt"]),
+    (ingest_jobs.ingest_futures_candles, ingest_jobs.INGEST_FUTURES_CANDLES_SQL, ["grain", "market", "log_dt"]),
     (snapshot_jobs.domestic_premium, snapshot_jobs.DOMESTIC_PREMIUM_SQL, ["venue", "market", "log_dt"]),
     (snapshot_jobs.latest_snapshot, snapshot_jobs.LATEST_SNAPSHOT_SQL, ["venue", "market"]),
     (snapshot_jobs.rolling_volume_stats, snapshot_jobs.ROLLING_VOLUME_STATS_SQL, ["market", "log_dt"]),
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_sql(spark, sf001, job, sql, keys):
-    expected = duck(sf001).execute(sql).df()
-    assert_frames_match(job(spark, sf001), expected, keys)
+def test_job_matches_sql(spark, data_dir, folder, job, sql, keys):
+    root = os.path.join(data_dir, folder)
+    expected = duck(root).execute(sql).df()
+    assert_frames_match(job(spark, root), expected, keys)
 
 
 def test_duplicate_audit(spark, sf001):
