@@ -353,3 +353,177 @@ SELECT market, log_dt, volume, CASE WHEN n = 12 AND nv = 12 THEN m END AS mean_1
        CASE WHEN n = 12 AND nv = 12 THEN sd END AS std_12
 FROM w
 """
+
+_LABEL = "to_timestamp(floor(epoch(fetched_at) / 10) * 10 - 10)"
+_TRADES = """
+SELECT trade_id, any_value(market) AS market, any_value(tms) AS tms, any_value(volume) AS volume
+FROM (SELECT json_extract(payload, '$.sid')::BIGINT AS trade_id, json_extract_string(payload, '$.cd') AS market,
+             json_extract(payload, '$.tms')::BIGINT AS tms,
+             TRY_CAST(json_extract_string(payload, '$.tp') AS DOUBLE) AS price,
+             TRY_CAST(json_extract_string(payload, '$.tv') AS DOUBLE) AS volume
+      FROM trade_frames
+      WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+        AND json_extract_string(payload, '$.ty') = 'trade' AND json_type(payload, '$.cd') = 'VARCHAR'
+        AND json_type(payload, '$.tms') IN ('BIGINT', 'UBIGINT')
+        AND json_type(payload, '$.sid') IN ('BIGINT', 'UBIGINT'))
+WHERE price IS NOT NULL AND volume IS NOT NULL GROUP BY trade_id
+"""
+
+SNAPSHOT_COLLECTION_SQL = f"""
+WITH markets AS (SELECT DISTINCT ON (market) market, gecko_id FROM listings
+                 WHERE venue = 'spot_a' AND starts_with(market, 'KRW-') AND delisted_at IS NULL),
+polls AS (SELECT *, {_LABEL} AS b FROM (SELECT DISTINCT ON (response_id) * FROM api_responses)
+          WHERE venue = 'spot_a' AND endpoint = 'ticker' AND status = 200 AND json_valid(body)),
+chosen AS (SELECT b, arg_max(response_id, struct_pack(f := fetched_at, r := response_id)) AS poll_id
+           FROM polls GROUP BY b),
+prices AS (SELECT response_id AS poll_id, json_extract_string(e, '$.market') AS market,
+                  arg_max(TRY_CAST(json_extract_string(e, '$.trade_price') AS DOUBLE), pos) AS price
+           FROM (SELECT response_id, unnest(json_extract(body, '$[*]')) AS e,
+                        generate_subscripts(json_extract(body, '$[*]'), 1) AS pos
+                 FROM polls WHERE json_type(body) = 'ARRAY' AND response_id IN (SELECT poll_id FROM chosen))
+           WHERE json_extract_string(e, '$.market') IS NOT NULL GROUP BY ALL),
+vols AS (SELECT market, epoch_ms((tms // 10000) * 10000) AS b, sum(volume) AS volume FROM ({_TRADES}) GROUP BY ALL),
+fp AS (SELECT *, {_LABEL} AS b FROM (SELECT DISTINCT ON (response_id) * FROM api_responses)
+       WHERE venue = 'spot_a' AND endpoint = 'simple/price' AND status = 200 AND json_valid(body)),
+fp_last AS (SELECT b, arg_max(response_id, struct_pack(f := fetched_at, r := response_id)) AS fp_id
+            FROM fp GROUP BY b),
+inforce AS (SELECT c.b, f.fp_id FROM chosen c ASOF LEFT JOIN fp_last f ON c.b >= f.b),
+fprice AS (SELECT response_id AS fp_id, k AS gecko_id,
+                  TRY_CAST(json_extract_string(body, '$."' || k || '".krw') AS DOUBLE) AS price_krw
+           FROM (SELECT response_id, body, unnest(json_keys(body)) AS k FROM fp WHERE json_type(body) = 'OBJECT'))
+SELECT 'spot_a' AS venue, c.b AS log_dt, m.market, p.price, v.volume, v.volume * p.price AS amount,
+       fx.price_krw AS price_foreign
+FROM chosen c CROSS JOIN markets m
+LEFT JOIN prices p ON p.poll_id = c.poll_id AND p.market = m.market
+LEFT JOIN vols v ON v.market = m.market AND v.b = c.b
+LEFT JOIN inforce a ON a.b = c.b
+LEFT JOIN fprice fx ON fx.fp_id = a.fp_id AND fx.gecko_id = m.gecko_id
+"""
+
+FOREIGN_PRICE_LOOKUP_SQL = """
+WITH fp AS (SELECT * FROM (SELECT DISTINCT ON (response_id) * FROM api_responses)
+            WHERE venue = 'spot_a' AND endpoint = 'simple/price' AND status = 200 AND json_valid(body)
+              AND json_type(body) = 'OBJECT'
+              AND len(list_filter(json_extract(body, '$.*'), lambda v: json_type(v) <> 'OBJECT')) = 0),
+latest AS (SELECT arg_max(response_id, struct_pack(f := fetched_at, r := response_id)) AS id FROM fp),
+px AS (SELECT k AS gecko_id, TRY_CAST(json_extract_string(body, '$."' || k || '".krw') AS DOUBLE) AS price
+       FROM (SELECT body, unnest(json_keys(body)) AS k FROM fp WHERE response_id = (SELECT id FROM latest)))
+SELECT m.market, m.gecko_id, px.price AS price_foreign
+FROM (SELECT DISTINCT ON (market) market, gecko_id FROM listings
+      WHERE venue = 'spot_a' AND starts_with(market, 'KRW-')) m
+LEFT JOIN px ON px.gecko_id = m.gecko_id
+"""
+
+FOREIGN_PRICE_ASOF_SQL = f"""
+WITH polls AS (SELECT *, {_LABEL} AS log_dt,
+                      CASE WHEN status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+                           THEN len(list_filter(json_extract(body, '$.*'), lambda v: json_type(v) <> 'OBJECT')) = 0
+                           ELSE false END AS good
+               FROM (SELECT DISTINCT ON (response_id) * FROM api_responses)
+               WHERE venue = 'spot_a' AND endpoint = 'simple/price'),
+good AS (SELECT response_id AS good_id, fetched_at, body FROM polls WHERE good),
+inforce AS (SELECT p.response_id, p.log_dt, g.good_id FROM polls p
+         ASOF LEFT JOIN good g ON p.fetched_at >= g.fetched_at),
+px AS (SELECT good_id, k AS gecko_id,
+              TRY_CAST(json_extract_string(body, '$."' || k || '".krw') AS DOUBLE) AS price
+       FROM (SELECT good_id, body, unnest(json_keys(body)) AS k FROM good))
+SELECT a.response_id, a.log_dt, m.market, px.price AS price_foreign
+FROM inforce a CROSS JOIN (SELECT DISTINCT ON (market) market, gecko_id FROM listings
+                        WHERE venue = 'spot_a' AND starts_with(market, 'KRW-') AND gecko_id IS NOT NULL) m
+LEFT JOIN px ON px.good_id = a.good_id AND px.gecko_id = m.gecko_id
+"""
+
+_PERP_ELEMENTS = f"""
+SELECT response_id, fetched_at, {_LABEL} AS log_dt, json_extract_string(e, '$.symbol') AS market,
+       TRY_CAST(replace(json_extract_string(e, '$.markPrice'), ',', '') AS DOUBLE) AS price,
+       TRY_CAST(replace(json_extract_string(e, '$.quoteVolume'), ',', '') AS DOUBLE) AS volume,
+       TRY_CAST(replace(json_extract_string(e, '$.fundingRate'), ',', '') AS DOUBLE) AS funding_rate, pos
+FROM (SELECT response_id, fetched_at, unnest(json_extract(body, '$.data[*]')) AS e,
+             generate_subscripts(json_extract(body, '$.data[*]'), 1) AS pos
+      FROM (SELECT DISTINCT ON (response_id) * FROM api_responses)
+      WHERE venue = 'perp_a' AND endpoint = 'tickers' AND status = 200 AND json_valid(body)
+        AND json_type(body) = 'OBJECT' AND json_extract_string(body, '$.code') = '00000'
+        AND json_type(body, '$.data') = 'ARRAY')
+"""
+
+_PERP_ROWS = f"""
+SELECT response_id, fetched_at, log_dt, market, arg_max(price, pos) AS price, arg_max(volume, pos) AS volume,
+       arg_max(funding_rate, pos) AS funding_rate
+FROM ({_PERP_ELEMENTS}) WHERE market IS NOT NULL GROUP BY response_id, fetched_at, log_dt, market
+"""
+
+FUTURES_TICKER_LOAD_SQL = f"""
+SELECT 'perp_a' AS venue, log_dt, market,
+       arg_max(price, struct_pack(f := fetched_at, r := response_id)) AS price,
+       arg_min(volume, struct_pack(f := fetched_at, r := response_id)) AS volume,
+       arg_min(funding_rate, struct_pack(f := fetched_at, r := response_id)) AS funding_rate
+FROM ({_PERP_ROWS}) GROUP BY log_dt, market
+"""
+
+SNAPSHOT_PRICE_UPSERT_SQL = f"""
+WITH r AS ({_PERP_ROWS}),
+cut AS (SELECT min(fetched_at) + (max(fetched_at) - min(fetched_at)) / 2 AS c FROM r),
+side AS (SELECT r.*, r.fetched_at < (SELECT c FROM cut) AS stored FROM r),
+last AS (SELECT stored, market, log_dt,
+                arg_max(price, struct_pack(f := fetched_at, r := response_id)) AS price,
+                arg_max(volume, struct_pack(f := fetched_at, r := response_id)) AS volume,
+                arg_max(funding_rate, struct_pack(f := fetched_at, r := response_id)) AS funding_rate
+         FROM side GROUP BY ALL),
+o AS (SELECT * FROM last WHERE stored), n AS (SELECT * FROM last WHERE NOT stored)
+SELECT coalesce(n.market, o.market) AS market, coalesce(n.log_dt, o.log_dt) AS log_dt,
+       CASE WHEN n.market IS NOT NULL THEN n.price ELSE o.price END AS price,
+       CASE WHEN o.market IS NOT NULL THEN o.volume ELSE n.volume END AS volume,
+       CASE WHEN o.market IS NOT NULL THEN o.funding_rate ELSE n.funding_rate END AS funding_rate
+FROM o FULL OUTER JOIN n ON o.market = n.market AND o.log_dt = n.log_dt
+"""
+
+_SNAPS = "(SELECT DISTINCT * FROM market_snapshots WHERE venue = '{v}')"
+
+PRICE_MOMENTUM_SQL = """
+WITH s AS (SELECT * FROM """ + _SNAPS.format(v="spot_b") + """ WHERE price IS NOT NULL),
+b AS (SELECT market, price AS baseline_price FROM s
+      WHERE log_dt = (SELECT min(log_dt) FROM s) + INTERVAL 10 SECOND),
+l AS (SELECT market, arg_max(price, log_dt) AS latest_price FROM s GROUP BY market)
+SELECT b.market, baseline_price, latest_price,
+       CASE WHEN baseline_price <> 0 THEN latest_price / baseline_price END AS price_ratio
+FROM b JOIN l USING (market)
+"""
+
+_MA200 = """
+SELECT market, (sum(trade_price::DECIMAL(38,18)))::DOUBLE / count(trade_price) AS ma_200
+FROM (SELECT *, max(log_dt) OVER (PARTITION BY market) AS l
+      FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY venue, grain, market, log_dt
+                                                        ORDER BY fetched_at DESC) AS rn FROM candles)
+            WHERE rn = 1 AND venue = 'spot_b' AND grain = '1d'))
+WHERE epoch(l) - epoch(log_dt) < 200 * 86400 GROUP BY market
+"""
+
+PRICE_VS_MA_SQL = """
+WITH s AS (SELECT * FROM """ + _SNAPS.format(v="spot_b") + """ WHERE price IS NOT NULL),
+l AS (SELECT market, arg_max(price, log_dt) AS price FROM s GROUP BY market)
+SELECT l.market, l.price, m.ma_200, CASE WHEN m.ma_200 <> 0 THEN l.price / m.ma_200 END AS diff_200
+FROM l LEFT JOIN (""" + _MA200 + """) m USING (market)
+"""
+
+MOMENTUM_REPORT_SQL = """
+SELECT p.market, baseline_price, latest_price, price_ratio, m.ma_200,
+       CASE WHEN m.ma_200 <> 0 THEN latest_price / m.ma_200 END AS diff_200
+FROM (""" + PRICE_MOMENTUM_SQL + """) p LEFT JOIN (""" + _MA200 + """) m USING (market)
+"""
+
+VOLUME_SURGE_SQL = """
+WITH s AS """ + _SNAPS.format(v="spot_a") + """,
+r AS (SELECT *, row_number() OVER (PARTITION BY market ORDER BY log_dt DESC) AS rn FROM s),
+agg AS (SELECT market, max(log_dt) FILTER (WHERE rn = 1) AS last_log_dt,
+               max(volume) FILTER (WHERE rn = 1) AS last_volume,
+               avg(volume) FILTER (WHERE rn > 1) AS other_mean FROM r GROUP BY market)
+SELECT market, last_log_dt, CASE WHEN other_mean <> 0 THEN last_volume / other_mean END AS surge FROM agg
+"""
+
+PRICE_MOVERS_SQL = """
+WITH s AS (SELECT * FROM """ + _SNAPS.format(v="spot_a") + """ WHERE price IS NOT NULL),
+t AS (SELECT max(log_dt) AS t FROM """ + _SNAPS.format(v="spot_a") + """)
+SELECT a.market, a.price AS now_price, b.price AS last_price, (a.price - b.price) / b.price AS diff
+FROM s a JOIN s b ON a.market = b.market AND b.log_dt = a.log_dt - INTERVAL 300 SECOND
+WHERE a.log_dt = (SELECT t FROM t) AND b.price <> 0 AND abs((a.price - b.price) / b.price) >= 0.05
+"""

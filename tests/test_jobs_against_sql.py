@@ -35,6 +35,16 @@ CASES = [
     (ingest_jobs.ingest_futures_tickers, ingest_jobs.INGEST_FUTURES_TICKERS_SQL, ["response_id", "market"]),
     (ingest_jobs.ingest_spot_candles, ingest_jobs.INGEST_SPOT_CANDLES_SQL, ["venue", "grain", "market", "log_dt"]),
     (ingest_jobs.ingest_futures_candles, ingest_jobs.INGEST_FUTURES_CANDLES_SQL, ["grain", "market", "log_dt"]),
+    (snapshot_jobs.snapshot_collection, snapshot_jobs.SNAPSHOT_COLLECTION_SQL, ["venue", "market", "log_dt"]),
+    (snapshot_jobs.foreign_price_lookup, snapshot_jobs.FOREIGN_PRICE_LOOKUP_SQL, ["market"]),
+    (snapshot_jobs.foreign_price_asof, snapshot_jobs.FOREIGN_PRICE_ASOF_SQL, ["response_id", "market"]),
+    (snapshot_jobs.futures_ticker_load, snapshot_jobs.FUTURES_TICKER_LOAD_SQL, ["venue", "market", "log_dt"]),
+    (snapshot_jobs.snapshot_price_upsert, snapshot_jobs.SNAPSHOT_PRICE_UPSERT_SQL, ["market", "log_dt"]),
+    (snapshot_jobs.price_momentum, snapshot_jobs.PRICE_MOMENTUM_SQL, ["market"]),
+    (snapshot_jobs.price_vs_ma, snapshot_jobs.PRICE_VS_MA_SQL, ["market"]),
+    (snapshot_jobs.momentum_report, snapshot_jobs.MOMENTUM_REPORT_SQL, ["market"]),
+    (snapshot_jobs.volume_surge, snapshot_jobs.VOLUME_SURGE_SQL, ["market"]),
+    (snapshot_jobs.price_movers, snapshot_jobs.PRICE_MOVERS_SQL, ["market"]),
     (snapshot_jobs.domestic_premium, snapshot_jobs.DOMESTIC_PREMIUM_SQL, ["venue", "market", "log_dt"]),
     (snapshot_jobs.latest_snapshot, snapshot_jobs.LATEST_SNAPSHOT_SQL, ["venue", "market"]),
     (snapshot_jobs.rolling_volume_stats, snapshot_jobs.ROLLING_VOLUME_STATS_SQL, ["market", "log_dt"]),
