@@ -283,3 +283,72 @@ SELECT log_dt, '- 지난 1시간동안 10%이상 변동 -' || chr(10) ||
        count(*) AS hits
 FROM h GROUP BY log_dt
 """
+
+_DEDUP_SERIES = "(" + DEDUP_CANDLES_SQL + " AND venue = '{venue}' AND grain = '{grain}')"
+
+CANDLES_AT_TIME_SQL = ("SELECT * FROM " + _DEDUP_SERIES.format(venue="perp_a", grain="1h")
+                       + " WHERE log_dt = (SELECT max(log_dt) FROM candles WHERE venue = 'perp_a' AND grain = '1h')")
+
+CANDLES_IN_RANGE_SQL = "SELECT * FROM " + _DEDUP_SERIES.format(venue="spot_a", grain="1h")
+
+WATCHLIST_CANDLES_SQL = ("SELECT * FROM (" + DEDUP_CANDLES_SQL + " AND market IN ("
+                         + ", ".join(f"'{m}'" for m in DEFAULT_WATCHLIST) + "))")
+
+VOLATILITY_SCREEN_SQL = """
+SELECT market, log_dt, (high_price - low_price) / low_price AS range,
+       CASE WHEN opening_price <> 0 THEN (trade_price - opening_price) / opening_price END AS diff
+FROM """ + _DEDUP_SERIES.format(venue="perp_a", grain="1h") + """
+WHERE log_dt = (SELECT max(log_dt) FROM candles WHERE venue = 'perp_a' AND grain = '1h')
+  AND low_price <> 0 AND abs((high_price - low_price) / low_price) >= 0.1
+"""
+
+# Normal equations of y = a t^2 + b t + c solved by Cramer's rule.
+_FIT = """
+SELECT market, count(*)::INTEGER AS n, count(*) FILTER (WHERE y IS NULL) AS nulls,
+       sum(t::DOUBLE) AS s1, sum(t::DOUBLE ^ 2) AS s2, sum(t::DOUBLE ^ 3) AS s3, sum(t::DOUBLE ^ 4) AS s4,
+       sum(y) AS y0, sum(y * t) AS y1, sum(y * t::DOUBLE ^ 2) AS y2
+FROM ({points}) GROUP BY market
+"""
+
+_SOLVE = """
+SELECT market, n,
+       CASE WHEN n >= 3 AND nulls = 0 THEN
+         (y2 * (s2 * n - s1 * s1) - s3 * (y1 * n - s1 * y0) + s2 * (y1 * s1 - s2 * y0)) / det END AS a,
+       CASE WHEN n >= 3 AND nulls = 0 THEN
+         (s4 * (y1 * n - s1 * y0) - y2 * (s3 * n - s1 * s2) + s2 * (s3 * y0 - y1 * s2)) / det END AS b,
+       CASE WHEN n >= 3 AND nulls = 0 THEN
+         (s4 * (s2 * y0 - y1 * s1) - s3 * (s3 * y0 - y1 * s2) + y2 * (s3 * s1 - s2 * s2)) / det END AS c
+FROM (SELECT *, s4 * (s2 * n - s1 * s1) - s3 * (s3 * n - s1 * s2) + s2 * (s3 * s1 - s2 * s2) AS det
+      FROM ({fit}))
+"""
+
+QUADRATIC_TREND_SQL = _SOLVE.format(fit=_FIT.format(points=REBASE_SERIES_SQL))
+
+TREND_CURVE_SQL = """
+SELECT p.market, p.log_dt, p.t, p.y, f.a * p.t * p.t + f.b * p.t + f.c AS fitted,
+       p.y - (f.a * p.t * p.t + f.b * p.t + f.c) AS residual
+FROM (""" + REBASE_SERIES_SQL + """) p JOIN (""" + QUADRATIC_TREND_SQL + """) f USING (market)
+"""
+
+_RECENT_POINTS = """
+SELECT market, log_dt, row_number() OVER w::INTEGER AS t,
+       CASE WHEN first_value(trade_price) OVER w <> 0 THEN trade_price / first_value(trade_price) OVER w END AS y
+FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY market ORDER BY log_dt DESC) AS k
+                     FROM """ + _DEDUP_SERIES.format(venue="perp_a", grain="1d") + """) WHERE k <= 200)
+WINDOW w AS (PARTITION BY market ORDER BY log_dt ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+TREND_FIT_REPORT_SQL = """
+SELECT p.market, p.log_dt, p.t, p.y, f.n, f.a, f.b, f.c, f.a * p.t * p.t + f.b * p.t + f.c AS fitted
+FROM (""" + _RECENT_POINTS + """) p JOIN (""" + _SOLVE.format(fit=_FIT.format(points=_RECENT_POINTS)) + """) f
+USING (market)
+"""
+
+PRICE_CORRELATION_SQL = """
+WITH d AS """ + _DEDUP_SERIES.format(venue="spot_a", grain="1h") + """,
+p AS (SELECT a.market AS market_a, b.market AS market_b, a.opening_price AS x, b.opening_price AS y
+      FROM d a JOIN d b ON a.log_dt = b.log_dt AND a.market < b.market)
+SELECT market_a, market_b, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND var_samp(x) > 0 AND var_samp(y) > 0 THEN corr(x, y) END AS corr
+FROM p GROUP BY market_a, market_b
+"""

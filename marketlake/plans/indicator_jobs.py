@@ -112,3 +112,14 @@ SELECT venue, grain, market, log_dt, coalesce(p10, 0.0) AS prev_ma_10, coalesce(
        p10 IS NOT NULL OR p34 IS NOT NULL AS has_prev
 FROM ({_PREVIOUS})
 """
+
+MOVING_AVERAGES_ASOF_SQL = f"""
+WITH d AS (SELECT * FROM ({_DEDUP}) WHERE venue = 'spot_a' AND grain = '1h'),
+a AS (SELECT max(log_dt) AS a FROM d)
+SELECT venue, grain, market, (SELECT a FROM a) AS log_dt,
+""" + ",\n".join(
+    f"  (sum(trade_price::DECIMAL(38,18)) FILTER (WHERE epoch((SELECT a FROM a)) - epoch(log_dt) < {n * 3600}))::DOUBLE"
+    f" / count(trade_price) FILTER (WHERE epoch((SELECT a FROM a)) - epoch(log_dt) < {n * 3600}) AS ma_{n}"
+    for n in ind.HORIZONS) + """
+FROM d WHERE log_dt <= (SELECT a FROM a) GROUP BY venue, grain, market
+"""

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from marketlake.plans import candle_jobs, indicator_jobs, ingest_jobs, snapshot_jobs
+from marketlake.plans import candle_jobs, indicator_jobs, ingest_jobs, load_jobs, snapshot_jobs
 
 from .helpers import assert_frames_match, duck
 
@@ -35,6 +35,22 @@ CASES = [
     (ingest_jobs.ingest_futures_tickers, ingest_jobs.INGEST_FUTURES_TICKERS_SQL, ["response_id", "market"]),
     (ingest_jobs.ingest_spot_candles, ingest_jobs.INGEST_SPOT_CANDLES_SQL, ["venue", "grain", "market", "log_dt"]),
     (ingest_jobs.ingest_futures_candles, ingest_jobs.INGEST_FUTURES_CANDLES_SQL, ["grain", "market", "log_dt"]),
+    (load_jobs.new_candles_by_market, load_jobs.NEW_CANDLES_BY_MARKET_SQL, ["venue", "grain", "market", "log_dt"]),
+    (load_jobs.new_candles_global, load_jobs.NEW_CANDLES_GLOBAL_SQL, ["venue", "grain", "market", "log_dt"]),
+    (load_jobs.candle_insert_ignore, load_jobs.CANDLE_INSERT_IGNORE_SQL, ["venue", "grain", "market", "log_dt"]),
+    (load_jobs.candle_upsert, load_jobs.CANDLE_UPSERT_SQL, ["venue", "grain", "market", "log_dt"]),
+    (load_jobs.spot_candle_load, load_jobs.SPOT_CANDLE_LOAD_SQL, ["venue", "grain", "market", "log_dt"]),
+    (load_jobs.futures_candle_load, load_jobs.FUTURES_CANDLE_LOAD_SQL, ["venue", "grain", "market", "log_dt"]),
+    (candle_jobs.candles_at_time, candle_jobs.CANDLES_AT_TIME_SQL, ["venue", "grain", "market", "log_dt"]),
+    (candle_jobs.candles_in_range, candle_jobs.CANDLES_IN_RANGE_SQL, ["venue", "grain", "market", "log_dt"]),
+    (candle_jobs.watchlist_candles, candle_jobs.WATCHLIST_CANDLES_SQL, ["venue", "grain", "market", "log_dt"]),
+    (candle_jobs.volatility_screen, candle_jobs.VOLATILITY_SCREEN_SQL, ["market"]),
+    (candle_jobs.quadratic_trend, candle_jobs.QUADRATIC_TREND_SQL, ["market"], 1e-5),
+    (candle_jobs.trend_curve, candle_jobs.TREND_CURVE_SQL, ["market", "log_dt"], 1e-5),
+    (candle_jobs.trend_fit_report, candle_jobs.TREND_FIT_REPORT_SQL, ["market", "log_dt"], 1e-5),
+    (candle_jobs.price_correlation, candle_jobs.PRICE_CORRELATION_SQL, ["market_a", "market_b"], 1e-7),
+    (indicator_jobs.moving_averages_asof, indicator_jobs.MOVING_AVERAGES_ASOF_SQL,
+     ["venue", "grain", "market", "log_dt"]),
     (snapshot_jobs.snapshot_collection, snapshot_jobs.SNAPSHOT_COLLECTION_SQL, ["venue", "market", "log_dt"]),
     (snapshot_jobs.foreign_price_lookup, snapshot_jobs.FOREIGN_PRICE_LOOKUP_SQL, ["market"]),
     (snapshot_jobs.foreign_price_asof, snapshot_jobs.FOREIGN_PRICE_ASOF_SQL, ["response_id", "market"]),
@@ -52,11 +68,13 @@ CASES = [
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("job,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_sql(spark, data_dir, folder, job, sql, keys):
+@pytest.mark.parametrize("case", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql(spark, data_dir, folder, case):
+    job, sql, keys = case[:3]
+    rel = case[3] if len(case) > 3 else 1e-9
     root = os.path.join(data_dir, folder)
     expected = duck(root).execute(sql).df()
-    assert_frames_match(job(spark, root), expected, keys)
+    assert_frames_match(job(spark, root), expected, keys, rel=rel)
 
 
 def test_duplicate_audit(spark, sf001):
