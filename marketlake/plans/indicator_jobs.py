@@ -123,3 +123,23 @@ SELECT venue, grain, market, (SELECT a FROM a) AS log_dt,
     for n in ind.HORIZONS) + """
 FROM d WHERE log_dt <= (SELECT a FROM a) GROUP BY venue, grain, market
 """
+
+INDICATOR_REPLAY_SQL = f"""
+WITH d AS (SELECT venue, grain, market, log_dt, trade_price FROM ({_DEDUP}) WHERE venue = 'spot_a' AND grain = '1h'),
+bounds AS (SELECT min(log_dt) AS s, max(log_dt) AS e FROM d),
+firsts AS (SELECT venue, grain, market, min(log_dt) AS f FROM d GROUP BY ALL),
+grid AS (SELECT venue, grain, market, unnest(generate_series(
+             (SELECT s FROM bounds) + to_seconds(3600 * ceil((epoch(f) - epoch((SELECT s FROM bounds))) / 3600)::BIGINT),
+             (SELECT e FROM bounds), INTERVAL 1 HOUR)) AS log_dt FROM firsts),
+ev AS (SELECT venue, grain, market, log_dt, NULL::DOUBLE AS trade_price, true AS slot FROM grid
+       UNION ALL SELECT venue, grain, market, log_dt, trade_price, false AS slot FROM d),
+k AS (SELECT *, epoch(log_dt)::BIGINT * 24 AS k FROM ev),
+m AS (SELECT venue, grain, market, log_dt, slot, """ + ", ".join(_ma_sql(n) for n in ind.HORIZONS) + """ FROM k),
+s AS (SELECT * FROM m WHERE slot)
+SELECT venue, grain, market, log_dt, """ + ", ".join(f"ma_{n}" for n in ind.HORIZONS) + """,
+       CASE WHEN lag(ma_10) OVER w < lag(ma_34) OVER w AND ma_10 >= ma_34 THEN 1 ELSE 0 END::INTEGER
+         AS golden_cross_10_34,
+       CASE WHEN lag(ma_10) OVER w > lag(ma_34) OVER w AND ma_10 <= ma_34 THEN 1 ELSE 0 END::INTEGER
+         AS dead_cross_10_34
+FROM s WINDOW w AS (PARTITION BY venue, grain, market ORDER BY log_dt)
+"""

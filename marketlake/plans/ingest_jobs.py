@@ -342,3 +342,131 @@ FROM v WHERE log_dt IS NOT NULL AND o IS NOT NULL AND h IS NOT NULL AND l IS NOT
      AND vol IS NOT NULL AND a IS NOT NULL AND market IS NOT NULL
 GROUP BY grain, market, log_dt
 """
+
+_LATEST_SPOT_CATALOG = """
+WITH r AS (SELECT * FROM api_responses
+           WHERE venue IN ('spot_a', 'spot_b') AND endpoint = 'market/all' AND status = 200
+             AND json_valid(body) AND json_type(body) = 'ARRAY'),
+latest AS (SELECT venue, arg_max(response_id, struct_pack(f := fetched_at, r := response_id)) AS id
+           FROM r GROUP BY venue),
+e AS (SELECT r.venue, r.fetched_at, unnest(json_extract(body, '$[*]')) AS e,
+             generate_subscripts(json_extract(body, '$[*]'), 1) AS pos
+      FROM r JOIN latest ON r.response_id = latest.id)
+SELECT venue, json_extract_string(e, '$.market') AS market,
+       substr(json_extract_string(e, '$.market'), 5) AS symbol,
+       arg_max(json_extract_string(e, '$.korean_name'), pos) AS korean_name,
+       arg_max(json_extract_string(e, '$.english_name'), pos) AS english_name, any_value(fetched_at) AS fetched_at
+FROM e WHERE starts_with(json_extract_string(e, '$.market'), 'KRW-')
+GROUP BY venue, market
+"""
+
+INGEST_MARKET_CATALOG_SQL = _LATEST_SPOT_CATALOG
+
+INGEST_FUTURES_CATALOG_SQL = """
+WITH r AS (SELECT * FROM api_responses
+           WHERE venue = 'perp_a' AND endpoint = 'contracts' AND status = 200 AND json_valid(body)
+             AND json_type(body) = 'OBJECT' AND json_extract_string(body, '$.code') = '00000'
+             AND json_type(body, '$.data') = 'ARRAY'),
+latest AS (SELECT arg_max(response_id, struct_pack(f := fetched_at, r := response_id)) AS id FROM r),
+e AS (SELECT unnest(json_extract(body, '$.data[*]')) AS e, generate_subscripts(json_extract(body, '$.data[*]'), 1) AS pos
+      FROM r WHERE response_id = (SELECT id FROM latest))
+SELECT json_extract_string(e, '$.symbol') AS market, arg_max(json_extract_string(e, '$.baseCoin'), pos) AS base_coin,
+       arg_max(json_extract_string(e, '$.quoteCoin'), pos) AS quote_coin
+FROM e WHERE json_extract_string(e, '$.symbol') IS NOT NULL GROUP BY market
+"""
+
+_MONEY = """
+CASE WHEN regexp_matches(t, '^[0-9]+(\\.[0-9]+)?(조원|억원)$') THEN
+       floor(regexp_extract(t, '^([0-9]+(\\.[0-9]+)?)', 1)::DECIMAL(38,10)
+             * CASE WHEN ends_with(t, '조원') THEN 1000000000000 ELSE 100000000 END)::BIGINT
+     WHEN regexp_matches(t, '^[0-9]+$') THEN TRY_CAST(t AS BIGINT) END
+"""
+
+INGEST_SUPPLY_SQL = """
+WITH r AS (SELECT * FROM api_responses
+           WHERE venue = 'spot_a' AND endpoint = 'coin/supply' AND status = 200 AND json_valid(body)
+             AND json_type(body) = 'OBJECT' AND json_type(body, '$.data.market_data') = 'OBJECT'),
+latest AS (SELECT request_key AS symbol, arg_max(response_id, struct_pack(f := fetched_at, r := response_id)) AS id
+           FROM r GROUP BY request_key),
+doc AS (SELECT l.symbol, r.fetched_at,
+               trim(replace(json_extract_string(r.body, '$.data.market_data.coin_market_cap.market_cap'), ',', '')) AS t,
+               trim(replace(json_extract_string(r.body, '$.data.market_data.max_supply'), ',', '')) AS mx,
+               trim(replace(json_extract_string(r.body, '$.data.market_data.coin_market_cap.circulating_supply'), ',', ''))
+                 AS cs
+        FROM latest l JOIN r ON r.response_id = l.id)
+SELECT symbol, """ + _MONEY + """ AS capitalization,
+       CASE WHEN mx <> '' THEN TRY_CAST(mx AS BIGINT) END AS max_supply,
+       CASE WHEN cs <> '' THEN TRY_CAST(cs AS BIGINT) END AS now_supply, fetched_at
+FROM doc
+"""
+
+SUPPLY_REFRESH_SQL = """
+SELECT symbol, capitalization, max_supply, now_supply, fetched_at AS updated_at FROM (""" + INGEST_SUPPLY_SQL + """)
+UNION ALL
+SELECT symbol, capitalization, max_supply, now_supply, updated_at FROM coin_supply
+WHERE symbol NOT IN (SELECT symbol FROM (""" + INGEST_SUPPLY_SQL + """))
+"""
+
+INGEST_COIN_INFO_SQL = """
+WITH r AS (SELECT request_key AS code, arg_max(response_id, struct_pack(f := fetched_at, r := response_id)) AS id
+           FROM api_responses WHERE venue = 'spot_b' AND endpoint = 'coin/info' GROUP BY request_key),
+d AS (SELECT r.code, a.status,
+             CASE WHEN a.status = 200 AND json_valid(a.body) THEN json_extract_string(a.body, '$.data.scoinType') END AS s,
+             CASE WHEN a.status = 200 AND json_valid(a.body) THEN
+               TRY_CAST(nullif(trim(replace(json_extract_string(a.body, '$.data.marketTotalSupply'), ',', '')), '')
+                        AS DOUBLE) END AS sup,
+             CASE WHEN a.status = 200 AND json_valid(a.body) THEN
+               TRY_CAST(nullif(trim(replace(json_extract_string(a.body, '$.data.yesterdayPrice'), ',', '')), '')
+                        AS DOUBLE) END AS px
+      FROM r JOIN (SELECT DISTINCT ON (response_id) * FROM api_responses) a ON a.response_id = r.id),
+o AS (SELECT *, coalesce(status = 200 AND s IS NOT NULL AND sup IS NOT NULL AND px IS NOT NULL, false) AS ok FROM d)
+SELECT code, ok, CASE WHEN ok THEN 'KRW-' || s END AS market, CASE WHEN ok THEN sup END AS total_supply,
+       CASE WHEN ok THEN px END AS yesterday_price, CASE WHEN ok THEN sup * px END AS market_cap
+FROM o
+"""
+
+FIRST_VALID_COINS_SQL = """
+SELECT (row_number() OVER (ORDER BY code) - 1)::INTEGER AS position, code, market, market_cap
+FROM (SELECT * FROM (""" + INGEST_COIN_INFO_SQL + """) WHERE ok ORDER BY code LIMIT 10)
+"""
+
+COIN_CAP_REPORT_SQL = """
+SELECT (row_number() OVER (ORDER BY market_cap DESC, market) - 1)::INTEGER AS rank, code, market, total_supply,
+       yesterday_price, market_cap AS capitalization
+FROM (""" + INGEST_COIN_INFO_SQL + """) WHERE ok
+"""
+
+INGEST_DAILY_CANDLES_SQL = """
+SELECT venue, market, date,
+       arg_max(o, struct_pack(f := fetched_at, r := response_id)) AS opening_price,
+       arg_max(c, struct_pack(f := fetched_at, r := response_id)) AS trade_price,
+       arg_max(h, struct_pack(f := fetched_at, r := response_id)) AS high_price,
+       arg_max(l, struct_pack(f := fetched_at, r := response_id)) AS low_price,
+       arg_max(v, struct_pack(f := fetched_at, r := response_id)) AS volume,
+       arg_max(a, struct_pack(f := fetched_at, r := response_id)) AS amount,
+       max(fetched_at) AS fetched_at
+FROM (SELECT response_id, venue, fetched_at, json_extract_string(e, '$.market') AS market,
+             TRY_CAST(left(json_extract_string(e, '$.candle_date_time_utc'), 10) AS DATE) AS date,
+             TRY_CAST(json_extract_string(e, '$.candle_date_time_utc') AS TIMESTAMP) AS ts,
+             TRY_CAST(json_extract_string(e, '$.opening_price') AS DOUBLE) AS o,
+             TRY_CAST(json_extract_string(e, '$.trade_price') AS DOUBLE) AS c,
+             TRY_CAST(json_extract_string(e, '$.high_price') AS DOUBLE) AS h,
+             TRY_CAST(json_extract_string(e, '$.low_price') AS DOUBLE) AS l,
+             TRY_CAST(json_extract_string(e, '$.candle_acc_trade_volume') AS DOUBLE) AS v,
+             TRY_CAST(json_extract_string(e, '$.candle_acc_trade_price') AS DOUBLE) AS a
+      FROM (""" + _ELEMENTS.format(where="venue IN ('spot_a', 'spot_b') AND endpoint = 'candles/1d'") + """))
+WHERE date IS NOT NULL AND ts IS NOT NULL AND market IS NOT NULL
+GROUP BY venue, market, date
+"""
+
+INGEST_FOREIGN_PRICES_SQL = """
+SELECT response_id, fetched_at, k AS coin_id,
+       TRY_CAST(json_extract_string(body, '$."' || k || '".krw') AS DOUBLE) AS price_krw
+FROM (SELECT response_id, fetched_at, body, unnest(json_keys(body)) AS k
+      FROM (SELECT DISTINCT ON (response_id) * FROM api_responses
+            WHERE venue = 'spot_a' AND endpoint = 'simple/price' AND status = 200)
+      WHERE CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+                 THEN len(list_filter(json_extract(body, '$.*'), lambda v: json_type(v) <> 'OBJECT')) = 0
+                 ELSE false END)
+WHERE TRY_CAST(json_extract_string(body, '$."' || k || '".krw') AS DOUBLE) IS NOT NULL
+"""

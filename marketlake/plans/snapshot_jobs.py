@@ -527,3 +527,79 @@ SELECT a.market, a.price AS now_price, b.price AS last_price, (a.price - b.price
 FROM s a JOIN s b ON a.market = b.market AND b.log_dt = a.log_dt - INTERVAL 300 SECOND
 WHERE a.log_dt = (SELECT t FROM t) AND b.price <> 0 AND abs((a.price - b.price) / b.price) >= 0.05
 """
+
+MARKET_SNAPSHOT_SQL = f"""
+WITH markets AS (SELECT DISTINCT ON (market) market FROM listings
+                 WHERE venue = 'spot_a' AND starts_with(market, 'KRW-') AND delisted_at IS NULL),
+vols AS (SELECT market, epoch_ms((tms // 10000) * 10000) AS b, sum(volume) AS volume FROM ({_TRADES}) GROUP BY ALL),
+grid AS (SELECT b FROM (SELECT unnest(generate_series(min(b), max(b), INTERVAL 10 SECOND)) AS b FROM vols)),
+polls AS (SELECT *, {_LABEL} AS b FROM (SELECT DISTINCT ON (response_id) * FROM api_responses)
+          WHERE venue = 'spot_a' AND endpoint = 'ticker' AND status = 200 AND json_valid(body)),
+chosen AS (SELECT b, arg_max(response_id, struct_pack(f := fetched_at, r := response_id)) AS poll_id
+           FROM polls GROUP BY b),
+prices AS (SELECT response_id AS poll_id, json_extract_string(e, '$.market') AS market,
+                  arg_max(TRY_CAST(json_extract_string(e, '$.trade_price') AS DOUBLE), pos) AS price
+           FROM (SELECT response_id, unnest(json_extract(body, '$[*]')) AS e,
+                        generate_subscripts(json_extract(body, '$[*]'), 1) AS pos
+                 FROM polls WHERE json_type(body) = 'ARRAY' AND response_id IN (SELECT poll_id FROM chosen))
+           WHERE json_extract_string(e, '$.market') IS NOT NULL GROUP BY ALL)
+SELECT g.b AS log_dt, m.market, p.price, v.volume, v.volume * p.price AS amount
+FROM grid g CROSS JOIN markets m
+LEFT JOIN chosen c ON c.b = g.b
+LEFT JOIN prices p ON p.poll_id = c.poll_id AND p.market = m.market
+LEFT JOIN vols v ON v.market = m.market AND v.b = g.b
+"""
+
+SPOT_PRICE_LOAD_SQL = f"""
+WITH polls AS (SELECT *, {_LABEL} AS b FROM (SELECT DISTINCT ON (response_id) * FROM api_responses)
+               WHERE venue = 'spot_b' AND endpoint = 'ticker' AND status = 200 AND json_valid(body)
+                 AND json_type(body) = 'ARRAY'),
+chosen AS (SELECT b, arg_max(response_id, struct_pack(f := fetched_at, r := response_id)) AS poll_id,
+                  max(fetched_at) AS t FROM polls GROUP BY b),
+cats AS (SELECT response_id AS cat_id, fetched_at FROM (SELECT DISTINCT ON (response_id) * FROM api_responses)
+         WHERE venue = 'spot_b' AND endpoint = 'market/all' AND status = 200 AND json_valid(body)
+           AND json_type(body) = 'ARRAY'),
+inforce AS (SELECT c.b, c.poll_id, coalesce(k.cat_id, -1) AS cat_id FROM chosen c
+            ASOF LEFT JOIN cats k ON c.t >= k.fetched_at),
+entries AS (SELECT DISTINCT response_id AS cat_id, json_extract_string(e, '$.market') AS market
+            FROM (SELECT response_id, unnest(json_extract(body, '$[*]')) AS e FROM api_responses
+                  WHERE response_id IN (SELECT cat_id FROM cats))
+            WHERE starts_with(json_extract_string(e, '$.market'), 'KRW-')
+            UNION ALL
+            SELECT DISTINCT -1 AS cat_id, market FROM listings
+            WHERE venue = 'spot_b' AND starts_with(market, 'KRW-') AND delisted_at IS NULL),
+prices AS (SELECT response_id AS poll_id, json_extract_string(e, '$.market') AS market,
+                  arg_max(TRY_CAST(json_extract_string(e, '$.trade_price') AS DOUBLE), pos) AS price
+           FROM (SELECT response_id, unnest(json_extract(body, '$[*]')) AS e,
+                        generate_subscripts(json_extract(body, '$[*]'), 1) AS pos
+                 FROM polls WHERE response_id IN (SELECT poll_id FROM chosen))
+           WHERE json_extract_string(e, '$.market') IS NOT NULL GROUP BY ALL)
+SELECT 'spot_b' AS venue, i.b AS log_dt, en.market, p.price
+FROM inforce i JOIN entries en ON en.cat_id = i.cat_id
+LEFT JOIN prices p ON p.poll_id = i.poll_id AND p.market = en.market
+"""
+
+MOVERS_ALERT_SQL = """
+WITH s AS (SELECT * FROM """ + _SNAPS.format(v="spot_a") + """ WHERE price IS NOT NULL),
+m AS (SELECT a.log_dt, a.market, (a.price - b.price) / b.price AS diff
+      FROM s a JOIN s b ON a.market = b.market AND b.log_dt = a.log_dt - INTERVAL 300 SECOND
+      WHERE b.price <> 0 AND abs((a.price - b.price) / b.price) >= 0.05)
+SELECT log_dt, string_agg(market || ': 5분전 대비 ' || printf('%.1f', diff * 100) || '%', chr(10) ORDER BY market)
+         AS text, count(*) AS movers
+FROM m GROUP BY log_dt
+"""
+
+VOLUME_SURGE_REPORT_SQL = """
+WITH s AS """ + _SNAPS.format(v="spot_a") + """,
+r AS (SELECT *, row_number() OVER (PARTITION BY market ORDER BY log_dt DESC) AS rn FROM s),
+agg AS (SELECT market, max(log_dt) FILTER (WHERE rn = 1) AS last_log_dt,
+               max(volume) FILTER (WHERE rn = 1) AS last_volume,
+               avg(volume) FILTER (WHERE rn > 1) AS other_mean,
+               count(*) FILTER (WHERE rn <= 12) AS n12, count(volume) FILTER (WHERE rn <= 12) AS v12,
+               avg(volume) FILTER (WHERE rn <= 12) AS m12, stddev_samp(volume) FILTER (WHERE rn <= 12) AS s12
+        FROM r GROUP BY market)
+SELECT market, last_log_dt, last_volume, CASE WHEN other_mean <> 0 THEN last_volume / other_mean END AS surge_ratio,
+       CASE WHEN n12 = 12 AND v12 = 12 THEN m12 END AS rolling_mean_12,
+       CASE WHEN n12 = 12 AND v12 = 12 THEN s12 END AS rolling_std_12
+FROM agg
+"""

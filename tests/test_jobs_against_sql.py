@@ -51,6 +51,21 @@ CASES = [
     (candle_jobs.price_correlation, candle_jobs.PRICE_CORRELATION_SQL, ["market_a", "market_b"], 1e-7),
     (indicator_jobs.moving_averages_asof, indicator_jobs.MOVING_AVERAGES_ASOF_SQL,
      ["venue", "grain", "market", "log_dt"]),
+    (ingest_jobs.ingest_market_catalog, ingest_jobs.INGEST_MARKET_CATALOG_SQL, ["venue", "market"]),
+    (ingest_jobs.ingest_futures_catalog, ingest_jobs.INGEST_FUTURES_CATALOG_SQL, ["market"]),
+    (ingest_jobs.ingest_supply, ingest_jobs.INGEST_SUPPLY_SQL, ["symbol"]),
+    (ingest_jobs.ingest_coin_info, ingest_jobs.INGEST_COIN_INFO_SQL, ["code"]),
+    (ingest_jobs.first_valid_coins, ingest_jobs.FIRST_VALID_COINS_SQL, ["code"]),
+    (ingest_jobs.coin_cap_report, ingest_jobs.COIN_CAP_REPORT_SQL, ["code"]),
+    (ingest_jobs.ingest_daily_candles, ingest_jobs.INGEST_DAILY_CANDLES_SQL, ["venue", "market", "date"]),
+    (ingest_jobs.ingest_foreign_prices, ingest_jobs.INGEST_FOREIGN_PRICES_SQL, ["response_id", "coin_id"]),
+    (load_jobs.supply_refresh, ingest_jobs.SUPPLY_REFRESH_SQL, ["symbol"]),
+    (load_jobs.catalog_refresh, load_jobs.CATALOG_REFRESH_SQL, ["venue", "market"]),
+    (indicator_jobs.indicator_replay, indicator_jobs.INDICATOR_REPLAY_SQL, ["venue", "grain", "market", "log_dt"]),
+    (snapshot_jobs.market_snapshot, snapshot_jobs.MARKET_SNAPSHOT_SQL, ["market", "log_dt"]),
+    (snapshot_jobs.spot_price_load, snapshot_jobs.SPOT_PRICE_LOAD_SQL, ["venue", "market", "log_dt"]),
+    (snapshot_jobs.movers_alert, snapshot_jobs.MOVERS_ALERT_SQL, ["log_dt"]),
+    (snapshot_jobs.volume_surge_report, snapshot_jobs.VOLUME_SURGE_REPORT_SQL, ["market"]),
     (snapshot_jobs.snapshot_collection, snapshot_jobs.SNAPSHOT_COLLECTION_SQL, ["venue", "market", "log_dt"]),
     (snapshot_jobs.foreign_price_lookup, snapshot_jobs.FOREIGN_PRICE_LOOKUP_SQL, ["market"]),
     (snapshot_jobs.foreign_price_asof, snapshot_jobs.FOREIGN_PRICE_ASOF_SQL, ["response_id", "market"]),
