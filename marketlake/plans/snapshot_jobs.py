@@ -51,24 +51,34 @@ def poll_prices(polls: DataFrame) -> DataFrame:
     return el.groupBy("poll_id", "market").agg(F.max_by("price", "pos").alias("price"))
 
 
-def _snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
-    responses = _responses(spark, root)
-    markets = listed_markets(spark, root)
-    vols = sn.bucket_volume(tr.decode_trades(read_table(spark, root, "trade_frames")))
-    chosen = sn.latest_poll_per_bucket(usable_polls(responses, "spot_a", "ticker"))
+def assemble_snapshots(markets: DataFrame, volumes: DataFrame, responses: DataFrame, lo=None, hi=None):
+    """Snapshot rows of every listed market in every polled bucket.
+
+    ``volumes`` holds (market, log_dt, volume) per 10-second bucket;
+    ``responses`` the landed spot_a ticker and foreign price polls. Only
+    buckets with lo < log_dt <= hi are built when bounds are given (the
+    streaming form emits closed ranges). Returns None without polls.
+    """
+    polls = usable_polls(responses, "spot_a", "ticker")
+    if lo is not None:
+        polls = polls.where(F.col("log_dt") > F.lit(lo).cast("timestamp"))
+    if hi is not None:
+        polls = polls.where(F.col("log_dt") <= F.lit(hi).cast("timestamp"))
+    chosen = sn.latest_poll_per_bucket(polls)
     chosen = chosen.select("log_dt", F.col("response_id").alias("poll_id"), "fetched_at", "body")
-    lo, hi = scalar(chosen, F.min("log_dt")), scalar(chosen, F.max("log_dt"))
-    if lo is None:
+    first, last = scalar(chosen, F.min("log_dt")), scalar(chosen, F.max("log_dt"))
+    if first is None:
         return None
-    grid = sn.time_grid(markets, lo, hi).join(chosen.select("log_dt", "poll_id"), "log_dt")
+    grid = sn.time_grid(markets, first, last).join(chosen.select("log_dt", "poll_id"), "log_dt")
     prices = poll_prices(chosen.withColumnRenamed("poll_id", "response_id"))
-    fp_polls = usable_polls(responses, "spot_a", "simple/price")
+    fp_polls = usable_polls(responses, "spot_a", "simple/price").where(
+        F.col("log_dt") <= F.lit(last).cast("timestamp"))
     asof = sn.asof_latest(chosen.select("log_dt"), ["log_dt"], "log_dt",
                           fp_polls, "log_dt", ["fetched_at", "response_id"], "response_id")
     asof = asof.select("log_dt", F.col("asof_value").alias("fp_id"))
     fprices = dec.foreign_prices(dec.foreign_price_polls(responses)).select(
         F.col("response_id").alias("fp_id"), F.col("coin_id").alias("gecko_id"), "price_krw")
-    rows = (grid.join(vols.select("market", "log_dt", "volume"), ["market", "log_dt"], "left")
+    rows = (grid.join(volumes.select("market", "log_dt", "volume"), ["market", "log_dt"], "left")
             .join(prices, ["poll_id", "market"], "left")
             .join(asof, "log_dt", "left")
             .join(fprices, ["fp_id", "gecko_id"], "left"))
@@ -76,6 +86,11 @@ def _snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
                                        "amount", F.col("price_krw").alias("price_foreign"))
 
 
+def _snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
+    vols = sn.bucket_volume(tr.decode_trades(read_table(spark, root, "trade_frames")))
+    return assemble_snapshots(listed_markets(spark, root), vols, _responses(spark, root))
+
+
 def snapshot_collection(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """10-second spot_a snapshots of every listed KRW market in every polled
     bucket, written to the snapshot table partitioned by date (a rerun
