@@ -163,15 +163,71 @@ def pairwise_correlation(values: DataFrame, chunk_seconds: int) -> DataFrame:
     return s.select("market_a", "market_b", F.col("n").cast("bigint").alias("n"), corr.alias("corr"))
 
 
-def rolling_stats(rows: DataFrame, keys, order_col: str, value_col: str, size: int = 12) -> DataFrame:
+def _same_keys(left: str, right: str, keys):
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
+    return cond
+
+
+def rolling_stats(rows: DataFrame, keys, order_col: str, value_col: str, size: int = 12,
+                  chunk_seconds: int = 86400) -> DataFrame:
     """Mean and sample deviation over each row and the size-1 rows before it.
 
     NULL unless the frame holds ``size`` rows and no NULL value.
+
+    A key's rows are cut into time chunks (a day by default) so that a busy
+    key spreads over many tasks. Each chunk also needs the size-1 rows before
+    it, which may lie in several earlier chunks when those are sparse: the
+    last size-1 rows of every chunk (a row-number limit, planned as a partial
+    top-k before the shuffle) are numbered per key, each chunk knows how many
+    of them precede it, and an equi-join on that count ships every tail row
+    to the at most size-1 later chunks that read it. The window then runs
+    per (key, chunk) and the borrowed rows are dropped.
+    """
+    keys = list(keys)
+    halo_n = size - 1
+    mean_c, std_c = f"mean_{size}", f"std_{size}"
+
+    def stats(df: DataFrame, w) -> DataFrame:
+        full = (F.count(F.lit(1)).over(w) == size) & (F.count(value_col).over(w) == size)
+        return (df.withColumn(mean_c, F.when(full, F.avg(value_col).over(w)))
+                .withColumn(std_c, F.when(full, F.stddev_samp(value_col).over(w))))
+
+    staged = rows.withColumn("_chunk", F.floor(F.unix_seconds(F.col(order_col)) / chunk_seconds))
+    if halo_n == 0:
+        w = Window.partitionBy(*keys, "_chunk").orderBy(order_col).rowsBetween(0, 0)
+        return stats(staged, w).drop("_chunk")
+
+    last = Window.partitionBy(*keys, "_chunk").orderBy(F.col(order_col).desc())
+    tails = (staged.select(*keys, "_chunk", order_col, value_col, F.row_number().over(last).alias("_r"))
+             .where(F.col("_r") <= halo_n)
+             .withColumn("_q", F.row_number().over(Window.partitionBy(*keys).orderBy("_chunk", order_col)) - 1))
+    # Tail rows before a chunk = the smallest tail number inside it.
+    starts = tails.groupBy(*keys, "_chunk").agg(F.min("_q").alias("_t")).alias("c")
+    wanted = tails.select(*keys, order_col, value_col,
+                          F.explode(F.sequence(F.col("_q") + 1, F.col("_q") + halo_n)).alias("_t")).alias("w")
+    halo = (wanted.join(starts, _same_keys("w", "c", keys) & (F.col("w._t") == F.col("c._t")))
+            .select(*[F.col(f"w.{k}").alias(k) for k in keys], F.col("c._chunk").alias("_chunk"),
+                    F.col(f"w.{order_col}").alias(order_col), F.col(f"w.{value_col}").alias(value_col),
+                    F.lit(True).alias("_halo")))
+    both = staged.withColumn("_halo", F.lit(False)).unionByName(halo, allowMissingColumns=True)
+    w = Window.partitionBy(*keys, "_chunk").orderBy(order_col).rowsBetween(-halo_n, 0)
+    return stats(both, w).where(~F.col("_halo")).drop("_chunk", "_halo")
+
+
+def rolling_stats_latest(rows: DataFrame, keys, order_col: str, value_col: str, size: int = 12) -> DataFrame:
+    """Per key, the rolling mean and deviation at the newest row only.
+
+    Same values as the newest row of :func:`rolling_stats`, from the newest
+    ``size`` rows per key (a partial top-k before the shuffle) and one
+    grouped aggregate.
     """
-    w = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(-(size - 1), 0)
-    full = (F.count(F.lit(1)).over(w) == size) & (F.count(value_col).over(w) == size)
-    return (rows.withColumn(f"mean_{size}", F.when(full, F.avg(value_col).over(w)))
-            .withColumn(f"std_{size}", F.when(full, F.stddev_samp(value_col).over(w))))
+    newest = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
+    top = rows.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") <= size)
+    full = (F.count(F.lit(1)) == size) & (F.count(value_col) == size)
+    return top.groupBy(*keys).agg(F.when(full, F.avg(value_col)).alias(f"mean_{size}"),
+                                  F.when(full, F.stddev_samp(value_col)).alias(f"std_{size}"))
 
 
 def surge(rows: DataFrame, keys, order_col: str, value_col: str) -> DataFrame:

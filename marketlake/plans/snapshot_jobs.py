@@ -245,7 +245,7 @@ def volume_surge_report(spark: SparkSession, root: str, venue: str = "spot_a", l
     """Surge ratio plus the 12-row rolling mean and deviation at the newest row."""
     s = _in_range(_snapshots(spark, root, venue), lo, hi)
     surge = an.surge(s, ["market"], "log_dt", "volume")
-    roll = sn.latest_row(an.rolling_stats(s, ["market"], "log_dt", "volume", 12), ["market"])
+    roll = an.rolling_stats_latest(s, ["market"], "log_dt", "volume", 12)
     return (surge.join(roll.select("market", F.col("mean_12").alias("rolling_mean_12"),
                                    F.col("std_12").alias("rolling_std_12")), "market", "left")
             .select("market", "last_log_dt", "last_volume", "surge_ratio", "rolling_mean_12", "rolling_std_12"))

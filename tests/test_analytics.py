@@ -42,6 +42,46 @@ def test_rolling_twelve(spark):
     assert rows[11].mean_12 == 6.5 and abs(rows[11].std_12 - math.sqrt(13)) < 1e-12
 
 
+def _rolling_brute(rows, size=12):
+    pdf = pd.DataFrame(rows, columns=["market", "log_dt", "volume"]).sort_values(["log_dt"])
+    out = {}
+    for market, g in pdf.groupby("market", dropna=False, sort=False):
+        vals = g["volume"].tolist()
+        for i, t in enumerate(g["log_dt"]):
+            frame = vals[max(0, i - size + 1): i + 1]
+            ok = len(frame) == size and all(v is not None and not math.isnan(v) for v in frame)
+            out[(None if pd.isna(market) else market, t)] = (
+                float(np.mean(frame)) if ok else None, float(np.std(frame, ddof=1)) if ok else None)
+    return out
+
+
+def test_rolling_chunks_match_brute_force(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    # Irregular gaps make chunks of 0..30 rows, so halos span several sparse chunks.
+    for market in ["HOT", "B", None]:
+        t = T0
+        for _ in range(400 if market == "HOT" else 60):
+            t += dt.timedelta(seconds=int(rng.choice([10, 10, 30, 200, 900])))
+            v = None if rng.random() < 0.03 else float(rng.integers(0, 50))
+            rows.append((market, t, v))
+    df = spark.createDataFrame(rows, "market string, log_dt timestamp, volume double")
+    want = _rolling_brute(rows)
+    for chunk in (60, 300, 86400):
+        got = an.rolling_stats(df, ["market"], "log_dt", "volume", chunk_seconds=chunk).collect()
+        assert len(got) == len(rows)
+        for r in got:
+            m, s = want[(r.market, r.log_dt)]
+            assert (r.mean_12 is None) == (m is None) and (r.std_12 is None) == (s is None)
+            if m is not None:
+                assert abs(r.mean_12 - m) < 1e-9 and abs(r.std_12 - s) < 1e-9
+    latest = {r.market: r for r in an.rolling_stats_latest(df, ["market"], "log_dt", "volume").collect()}
+    for market in ["HOT", "B", None]:
+        t_last = max(t for mk, t, _ in rows if mk == market)
+        m, s = want[(market, t_last)]
+        assert latest[market].mean_12 == m or abs(latest[market].mean_12 - m) < 1e-9
+
+
 def test_surge_skips_nulls(spark):
     vals = [1.0, None, 2.0, 3.0, 8.0]
     df = spark.createDataFrame([("M", T0 + dt.timedelta(seconds=10 * i), v) for i, v in enumerate(vals)],
