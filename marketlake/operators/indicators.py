@@ -9,6 +9,12 @@ up to t minus the one up to t - N*step, over the count difference. Both are
 "unbounded preceding" frames, which Spark evaluates incrementally, so nine
 horizons cost nine linear passes inside one Window operator instead of
 re-aggregating up to 800 rows for every candle.
+
+A series is windowed in chunks of CHUNK_STEPS steps. Each chunk also reads
+the longest horizon (plus one step, for the previous row) before it, so
+every average and cross flag still sees its whole range while a long or busy
+series spreads over many tasks. Rows that close to a chunk's end are read
+twice: about a tenth of them for the 800-step horizon.
 """
 
 from __future__ import annotations
@@ -26,6 +32,9 @@ HORIZONS = (10, 20, 34, 50, 100, 144, 200, 400, 800)
 
 SERIES = ["venue", "grain", "market"]
 
+# Steps per window chunk of a series; must cover the longest horizon.
+CHUNK_STEPS = 8000
+
 # Every grain length divides one day, so scaling epoch seconds by
 # day / step turns any horizon of N steps into N days of the same key.
 _DAY = 86400
@@ -42,6 +51,20 @@ def _order_key(time_col: str = "log_dt") -> Column:
     return F.unix_seconds(F.col(time_col)) * (F.lit(_DAY) / step_seconds()).cast("bigint")
 
 
+def _chunked(keyed: DataFrame, reach_steps: int, chunk_steps: int) -> DataFrame:
+    """Places every row in its own chunk (_own true) and, when it lies within
+    ``reach_steps`` of that chunk's end, once more as look-back of the next."""
+    if reach_steps > chunk_steps:
+        raise ValueError("chunk_steps must cover the longest horizon")
+    width = chunk_steps * _DAY
+    own = F.floor(F.col("_k") / F.lit(width)).cast("bigint")
+    near_end = (F.col("_k") - own * F.lit(width)) >= F.lit((chunk_steps - reach_steps) * _DAY)
+    return (keyed.withColumn("_own_chunk", own)
+            .withColumn("_chunk", F.explode(F.when(near_end, F.array(own, own + 1)).otherwise(F.array(own))))
+            .withColumn("_own", F.col("_chunk").eqNullSafe(F.col("_own_chunk")))
+            .drop("_own_chunk"))
+
+
 def _zero() -> Column:
     return F.lit(0).cast("decimal(38,18)")
 
@@ -66,11 +89,19 @@ def _with_range_means(df: DataFrame, w: Window, price: Column, horizons) -> Data
     return out.select("*", *means).drop(*helpers)
 
 
-def moving_averages(candles: DataFrame, horizons=HORIZONS, price_col: str = "trade_price") -> DataFrame:
-    """Adds ma_N for each horizon to deduplicated candles of any grains."""
-    keyed = candles.withColumn("_k", _order_key())
-    w = Window.partitionBy(*SERIES).orderBy("_k")
-    return _with_range_means(keyed, w, F.col(price_col), horizons).drop("_k")
+def moving_averages(candles: DataFrame, horizons=HORIZONS, price_col: str = "trade_price",
+                    previous=(), chunk_steps: int = CHUNK_STEPS) -> DataFrame:
+    """Adds ma_N for each horizon to deduplicated candles of any grains.
+
+    With ``previous`` column names, also adds has_prev and prev_<col> as
+    :func:`with_previous` does, inside the same window.
+    """
+    keyed = _chunked(candles.withColumn("_k", _order_key()), max(horizons) + 1, chunk_steps)
+    w = Window.partitionBy(*SERIES, "_chunk").orderBy("_k")
+    out = _with_range_means(keyed, w, F.col(price_col), horizons)
+    if previous:
+        out = _add_previous(out, w, previous)
+    return out.where("_own").drop("_k", "_chunk", "_own")
 
 
 def with_previous(indicators: DataFrame, cols=("ma_10", "ma_34")) -> DataFrame:
@@ -79,7 +110,10 @@ def with_previous(indicators: DataFrame, cols=("ma_10", "ma_34")) -> DataFrame:
     has_prev is false when the preceding row is further back (a gap) or
     absent; prev values are then 0.
     """
-    w = Window.partitionBy(*SERIES).orderBy("log_dt")
+    return _add_previous(indicators, Window.partitionBy(*SERIES).orderBy("log_dt"), cols)
+
+
+def _add_previous(indicators: DataFrame, w: Window, cols) -> DataFrame:
     prev_t = F.lag("log_dt").over(w)
     adjacent = F.coalesce(
         (F.unix_seconds(F.col("log_dt")) - F.unix_seconds(prev_t)) == step_seconds(), F.lit(False))
@@ -97,19 +131,28 @@ def cross_flags(prev_fast: Column, prev_slow: Column, fast: Column, slow: Column
     return golden.cast("int"), dead.cast("int")
 
 
-def with_cross_signals(indicators: DataFrame) -> DataFrame:
-    """Adds golden_cross_10_34 and dead_cross_10_34 to per-candle averages."""
-    prev = with_previous(indicators)
+def flags_from_previous(prev: DataFrame) -> DataFrame:
+    """Replaces has_prev, prev_ma_10 and prev_ma_34 by golden_cross_10_34 and
+    dead_cross_10_34."""
     g, d = cross_flags(F.col("prev_ma_10"), F.col("prev_ma_34"), F.col("ma_10"), F.col("ma_34"),
                        F.col("has_prev"))
     return (prev.withColumn("golden_cross_10_34", g).withColumn("dead_cross_10_34", d)
             .drop("prev_ma_10", "prev_ma_34", "has_prev"))
 
 
+def with_cross_signals(indicators: DataFrame) -> DataFrame:
+    """Adds golden_cross_10_34 and dead_cross_10_34 to per-candle averages."""
+    return flags_from_previous(with_previous(indicators))
+
+
+def cross_signals(candles: DataFrame, horizons=HORIZONS) -> DataFrame:
+    """Averages and cross flags for every deduplicated candle, in one window."""
+    return flags_from_previous(moving_averages(candles, horizons, previous=("ma_10", "ma_34")))
+
+
 def indicators(candles: DataFrame, created_at=None) -> DataFrame:
     """Nine averages and cross flags for every deduplicated candle."""
-    ma = moving_averages(candles)
-    out = with_cross_signals(ma)
+    out = cross_signals(candles)
     stamp = F.current_timestamp() if created_at is None else F.lit(created_at).cast("timestamp")
     return out.select(*SERIES, "log_dt", *[f"ma_{n}" for n in HORIZONS],
                       "golden_cross_10_34", "dead_cross_10_34", stamp.alias("created_at"))
@@ -134,7 +177,8 @@ def averages_at(candles: DataFrame, anchor, grain: str, horizons=HORIZONS) -> Da
             .select(*SERIES, a.alias("log_dt"), *[f"ma_{n}" for n in horizons]))
 
 
-def replay(candles: DataFrame, grain: str, start, end, horizons=HORIZONS) -> DataFrame:
+def replay(candles: DataFrame, grain: str, start, end, horizons=HORIZONS,
+           chunk_steps: int = CHUNK_STEPS) -> DataFrame:
     """Averages and flags at every slot from start to end, idle slots included.
 
     Equivalent to running the anchored job once per slot, each run comparing
@@ -161,15 +205,15 @@ def replay(candles: DataFrame, grain: str, start, end, horizons=HORIZONS) -> Dat
             .select(*SERIES, F.timestamp_seconds("_sec").alias("log_dt"),
                     F.lit(None).cast("double").alias("trade_price"), F.lit(True).alias("_slot")))
     events = relevant.select(*SERIES, "log_dt", "trade_price", F.lit(False).alias("_slot"))
-    both = grid.unionByName(events).withColumn("_k", _order_key())
-    w = Window.partitionBy(*SERIES).orderBy("_k")
+    both = _chunked(grid.unionByName(events).withColumn("_k", _order_key()), max(horizons) + 1, chunk_steps)
+    w = Window.partitionBy(*SERIES, "_chunk").orderBy("_k")
     ma = _with_range_means(both, w, F.col("trade_price"), horizons)
     slots = ma.where("_slot")
-    wp = Window.partitionBy(*SERIES).orderBy("log_dt")
+    wp = Window.partitionBy(*SERIES, "_chunk").orderBy("log_dt")
     p10, p34 = F.lag("ma_10").over(wp), F.lag("ma_34").over(wp)
     g, d = cross_flags(p10, p34, F.col("ma_10"), F.col("ma_34"), F.lit(True))
     return (slots.select(*SERIES, "log_dt", *[f"ma_{n}" for n in horizons],
-                         g.alias("golden_cross_10_34"), d.alias("dead_cross_10_34"))
-            .where(F.col("log_dt") >= s))
+                         g.alias("golden_cross_10_34"), d.alias("dead_cross_10_34"), "_own")
+            .where(F.col("_own") & (F.col("log_dt") >= s)).drop("_own"))
 
 

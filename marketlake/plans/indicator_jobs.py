@@ -19,15 +19,14 @@ def moving_averages(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_signals(spark: SparkSession, root: str) -> DataFrame:
     """Golden and dead crosses of the 10- and 34-step averages per candle."""
-    ma = ind.moving_averages(stored_candles(spark, root), horizons=(10, 34))
-    return ind.with_cross_signals(ma).select(
+    return ind.cross_signals(stored_candles(spark, root), horizons=(10, 34)).select(
         "venue", "grain", "market", "log_dt", "ma_10", "ma_34", "golden_cross_10_34", "dead_cross_10_34")
 
 
 def previous_indicator(spark: SparkSession, root: str) -> DataFrame:
     """The 10- and 34-step averages one step earlier for every candle (0 when absent)."""
-    ma = ind.moving_averages(stored_candles(spark, root), horizons=(10, 34))
-    return ind.with_previous(ma).select(
+    ma = ind.moving_averages(stored_candles(spark, root), horizons=(10, 34), previous=("ma_10", "ma_34"))
+    return ma.select(
         "venue", "grain", "market", "log_dt", "prev_ma_10", "prev_ma_34", "has_prev")
 
 

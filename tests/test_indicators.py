@@ -63,3 +63,35 @@ def test_incremental_equals_full(spark):
     for r in tail:
         if r.log_dt >= T0 + 59 * H:
             assert (r.ma_10, r.ma_34) == full[r.log_dt]
+
+
+def _gappy(spark):
+    rows, h = [], 0
+    for i in range(300):
+        h += 1 if i % 17 else 40
+        rows.append(("v", "1h", "M", T0 + h * H, float(100 + (i * 37) % 23)))
+    rows += [("v", "5m", "N", T0 + dt.timedelta(minutes=5 * i), float(i % 7)) for i in range(200)]
+    return spark.createDataFrame(rows, SCHEMA)
+
+
+def test_chunked_windows_equal_whole_series(spark):
+    c = _gappy(spark)
+    cols = ["market", "log_dt", "ma_10", "ma_34", "prev_ma_10", "prev_ma_34", "has_prev"]
+
+    def run(chunk):
+        out = ind.moving_averages(c, (10, 34), previous=("ma_10", "ma_34"), chunk_steps=chunk)
+        return sorted(tuple(r) for r in out.select(*cols).collect())
+
+    whole = run(100000)
+    assert len(whole) == 500
+    assert run(35) == whole and run(60) == whole
+
+
+def test_chunked_replay_equals_whole_series(spark):
+    c = _gappy(spark).where("grain = '1h'")
+
+    def run(chunk):
+        return sorted(tuple(r) for r in ind.replay(c, "1h", T0 + 50 * H, T0 + 700 * H, (10, 34),
+                                                   chunk_steps=chunk).collect())
+
+    assert run(35) == run(100000)
