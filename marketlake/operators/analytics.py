@@ -46,12 +46,34 @@ def approx_median_profile(candles: DataFrame, keys=("venue", "grain", "market"),
             .agg(*[F.percentile_approx(c, 0.5, accuracy).alias(c) for c in PROFILE_COLUMNS]))
 
 
+def row_positions(rows: DataFrame, keys, order_col: str, name: str = "t",
+                  chunk_seconds: int = 86400) -> DataFrame:
+    """Numbers each group's rows 1..n in ``order_col`` order (NULL times first).
+
+    No task sees a whole group: rows are counted per (group, time chunk), a
+    window over those counts gives each chunk's first number, and a row
+    number within the chunk is added to it.
+    """
+    keys = list(keys)
+    staged = rows.withColumn("_chunk", F.floor(F.unix_seconds(F.col(order_col)) / chunk_seconds))
+    counts = staged.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(*keys, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    joined = (staged.alias("r").join(starts.alias("c"), _same_keys("r", "c", keys + ["_chunk"]))
+              .select("r.*", "c._start"))
+    within = Window.partitionBy(*keys, "_chunk").orderBy(order_col)
+    return (joined.withColumn(name, (F.col("_start") + F.row_number().over(within)).cast("int"))
+            .drop("_chunk", "_start"))
+
+
 def rebase(candles: DataFrame, keys=("market",)) -> DataFrame:
     """Numbers each group's candles t = 1..n by time; y = close / first close."""
-    w = Window.partitionBy(*keys).orderBy("log_dt")
-    first = F.first("trade_price").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (candles.withColumn("t", F.row_number().over(w))
-            .withColumn("y", ratio("trade_price", first)))
+    keys = list(keys)
+    first_key = F.struct(F.col("log_dt").isNotNull(), F.col("log_dt"))
+    firsts = candles.groupBy(*keys).agg(F.min_by("trade_price", first_key).alias("_first")).alias("f")
+    numbered = row_positions(candles, keys, "log_dt").alias("p")
+    return (numbered.join(firsts, _same_keys("p", "f", keys)).select("p.*", "f._first")
+            .withColumn("y", ratio("trade_price", "_first")).drop("_first"))
 
 
 def quadratic_fit(points: DataFrame, keys=("market",)) -> DataFrame:

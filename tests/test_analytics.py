@@ -116,3 +116,21 @@ def test_feed_latency_blocks(spark):
     out = an.feed_latency(df).orderBy("block_end").collect()
     assert [r.block_end for r in out] == [1000, 2000]
     assert abs(out[1].msgs_per_sec - 100.0) < 1e-9 and abs(out[0].avg_total - 0.03) < 1e-12
+
+
+def test_rebase_positions_cross_sparse_chunks(spark):
+    rng = np.random.default_rng(5)
+    rows, t = [], T0
+    for i in range(150):
+        t += dt.timedelta(hours=int(rng.choice([1, 5, 30, 80])))
+        rows.append(("M" if i % 3 else "K", t, float(1 + i % 9)))
+    df = spark.createDataFrame(rows, "market string, log_dt timestamp, trade_price double")
+    pdf = pd.DataFrame(rows, columns=["market", "log_dt", "trade_price"]).sort_values("log_dt")
+    pdf["t"] = pdf.groupby("market").cumcount() + 1
+    pdf["y"] = pdf["trade_price"] / pdf.groupby("market")["trade_price"].transform("first")
+    want = sorted((m, ts.to_pydatetime(), int(tt), float(y)) for m, ts, tt, y in pdf[["market", "log_dt", "t", "y"]].itertuples(index=False))
+    got = sorted((r.market, r.log_dt, r.t, r.y) for r in an.rebase(df).collect())
+    assert got == want
+    hourly = sorted((r.market, r.log_dt, r.t) for r in
+                    an.row_positions(df, ["market"], "log_dt", chunk_seconds=3600).collect())
+    assert hourly == [(m, ts, tt) for m, ts, tt, _ in want]
