@@ -25,14 +25,61 @@ def mean_profile(candles: DataFrame, keys=("market",)) -> DataFrame:
             .agg(*[F.avg(c).alias(c) for c in PROFILE_COLUMNS]))
 
 
+def exact_median(values: DataFrame, keys, value_col: str, accuracy: int = 100000) -> DataFrame:
+    """Exact median of ``value_col`` per group, NULLs skipped; with an even
+    count, the mean of the two middle values. Groups without values are absent.
+
+    No task holds a whole group. A quantile sketch per group (bounded memory)
+    gives values just below and above the middle ranks, with a margin three
+    times its rank error; the values below the lower one are only counted
+    (map-side combined), and only the distinct values inside the bracket, a
+    few in every 100,000 plus ties collapsed to (value, count), are ranked.
+    """
+    keys = list(keys)
+    v = values.select(*keys, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    margin = 3.0 / accuracy
+    sketch = (v.groupBy(*keys)
+              .agg(F.count(F.lit(1)).alias("_n"),
+                   F.percentile_approx("_v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_q"))
+              .select(*keys, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi")).alias("s"))
+    tagged = (v.alias("v").join(sketch, _same_keys("v", "s", keys))
+              .select(*[F.col(f"v.{k}").alias(k) for k in keys], "v._v", "s._lo", "s._hi"))
+    counted = (tagged.where(F.col("_v") <= F.col("_hi"))
+               .groupBy(*keys, F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_x"))
+               .agg(F.count(F.lit(1)).alias("_c")))
+    # _x is NULL for the values below the bracket: they sort first and only
+    # shift the ranks of the values inside it.
+    w = Window.partitionBy(*keys).orderBy(F.col("_x").asc_nulls_first())
+    ranked = counted.withColumn("_upto", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    ranked = ranked.alias("r").join(sketch, _same_keys("r", "s", keys)).select(
+        *[F.col(f"r.{k}").alias(k) for k in keys], "r._x", "r._c", "r._upto", "s._n")
+    r1, r2 = F.floor((F.col("_n") - 1) / 2) + 1, F.floor(F.col("_n") / 2) + 1
+
+    def at(rank):
+        return F.max(F.when((F.col("_upto") - F.col("_c") < rank) & (rank <= F.col("_upto")), F.col("_x")))
+
+    return (ranked.groupBy(*keys).agg(at(r1).alias("_m1"), at(r2).alias("_m2"))
+            .select(*keys, ((F.col("_m1") + F.col("_m2")) / 2).alias(value_col)))
+
+
 def median_profile(candles: DataFrame, keys=("market",)) -> DataFrame:
-    """Exact interpolated median per group (NULLs skipped).
+    """Exact median per group of each numeric candle column and price_range
+    (NULLs skipped; even counts average the two middle values).
 
-    Series are bounded by their time span (one row per slot after dedup),
-    so each group's values fit one task.
+    The columns are stacked into one (group, column, value) table so a single
+    :func:`exact_median` pass serves all of them, then spread back.
     """
-    return (_with_abs_range(candles).groupBy(*keys)
-            .agg(*[F.median(c).alias(c) for c in PROFILE_COLUMNS]))
+    keys = list(keys)
+    wide = _with_abs_range(candles)
+    long = wide.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("_col"), F.col(c).cast("double").alias("_val")) for c in PROFILE_COLUMNS
+    ])).alias("_e")).select(*keys, "_e._col", "_e._val")
+    med = exact_median(long, keys + ["_col"], "_val")
+    spread = med.groupBy(*keys).agg(*[F.max(F.when(F.col("_col") == c, F.col("_val"))).alias(c)
+                                      for c in PROFILE_COLUMNS]).alias("m")
+    groups = wide.select(*keys).distinct().alias("g")
+    return (groups.join(spread, _same_keys("g", "m", keys), "left")
+            .select(*[F.col(f"g.{k}").alias(k) for k in keys], *[F.col(f"m.{c}").alias(c) for c in PROFILE_COLUMNS]))
 
 
 def approx_median_profile(candles: DataFrame, keys=("venue", "grain", "market"),

@@ -134,3 +134,36 @@ def test_rebase_positions_cross_sparse_chunks(spark):
     hourly = sorted((r.market, r.log_dt, r.t) for r in
                     an.row_positions(df, ["market"], "log_dt", chunk_seconds=3600).collect())
     assert hourly == [(m, ts, tt) for m, ts, tt, _ in want]
+
+
+def test_exact_median_brute_force(spark):
+    rng = np.random.default_rng(9)
+    rows = []
+    for g, n in [("even", 400), ("odd", 401), ("ties", 300), ("one", 1)]:
+        for _ in range(n):
+            v = float(rng.integers(0, 5)) if g == "ties" else float(rng.normal(100, 30))
+            rows.append((g, None if rng.random() < 0.05 else v))
+    rows += [("nulls", None), ("nulls", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    # A small sketch accuracy forces a narrow bracket, so the ranks come from the counted part.
+    for accuracy in (50, 100000):
+        got = {r.g: r.x for r in an.exact_median(df, ["g"], "x", accuracy=accuracy).collect()}
+        for g in ["even", "odd", "ties", "one"]:
+            vals = [v for k, v in rows if k == g and v is not None]
+            assert abs(got[g] - float(np.median(vals))) < 1e-9, (g, accuracy)
+        assert "nulls" not in got
+
+
+def test_median_profile_matches_pandas(spark):
+    rng = np.random.default_rng(4)
+    rows = [("M" if i % 4 else "N", T0 + dt.timedelta(hours=i), *[float(x) for x in rng.integers(1, 20, 6)])
+            for i in range(120)]
+    cols = ["opening_price", "trade_price", "high_price", "low_price", "volume", "amount"]
+    df = spark.createDataFrame(rows, "market string, log_dt timestamp, " + ", ".join(f"{c} double" for c in cols))
+    got = {r.market: r for r in an.median_profile(df).collect()}
+    pdf = pd.DataFrame(rows, columns=["market", "log_dt", *cols])
+    pdf["price_range"] = (1 - pdf["high_price"] / pdf["low_price"]).abs()
+    want = pdf.groupby("market")[cols + ["price_range"]].median()
+    for m in ["M", "N"]:
+        for c in cols + ["price_range"]:
+            assert abs(getattr(got[m], c) - want.loc[m, c]) < 1e-12, (m, c)
