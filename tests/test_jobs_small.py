@@ -34,3 +34,15 @@ def test_momentum_report(spark, tmp_path):
     r = snapshot_jobs.momentum_report(spark, str(tmp_path)).first()
     assert (r.baseline_price, r.latest_price, r.price_ratio) == (100.0, 120.0, 1.2)
     assert r.ma_200 == 80.0 and r.diff_200 == 1.5
+
+
+def test_time_grid_spans_cover_range_once(spark):
+    from marketlake.operators.snapshots import time_grid
+
+    keys = spark.createDataFrame([("A",), ("B",)], "market string")
+    start, end = dt.datetime(2024, 1, 1, 23, 58, 30), dt.datetime(2024, 1, 2, 0, 3, 0)
+    want = sorted((m, start + dt.timedelta(seconds=10 * i)) for m in "AB" for i in range(28))
+    for span in (60, 70, 86400):
+        got = sorted((r.market, r.log_dt) for r in time_grid(keys, start, end, 10, span).collect())
+        assert got == want, span
+    assert time_grid(keys, end, start).count() == 0
