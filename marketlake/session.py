@@ -7,6 +7,7 @@ instants and all bucketing (10 s, hours, days) is done on UTC wall time.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -71,18 +72,14 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (pandas UDFs).
 
-    Zips the package once per Spark context into the working root and adds it
-    with ``addPyFile``; a no-op when executors already import it.
+    Once per Spark context, the package is zipped on the driver and handed to
+    ``addPyFile``, which copies it to every executor.
     """
     sc = spark.sparkContext
     if getattr(sc, "_marketlake_shipped", False):
         return
-    import shutil
-
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    base = new_run_dir(spark, "pyfiles")
-    local_base = base.replace("file:", "", 1)
-    archive = shutil.make_archive(os.path.join(local_base, "marketlake"), "zip",
-                                  root_dir=os.path.dirname(pkg_dir), base_dir="marketlake")
+    source = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="marketlake-"), "marketlake"), "zip",
+                                  root_dir=source, base_dir="marketlake")
     sc.addPyFile(archive)
     sc._marketlake_shipped = True
