@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from .tables import stored
 
@@ -36,31 +36,40 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges.select("b", "b").distinct())
 
 
-def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def link_buckets(members: DataFrame, sketches: DataFrame, close: Callable[[Column, Column], Column],
+                 confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(id, component) of the items that confirmed links connect.
 
     members: (bucket, id), one row each, only buckets of two items or more.
-    confirm: takes pairs (a, b) and returns those that are linked.
+    sketches: (id, sketch) of these items. close: whether two sketches may belong
+    to linked items. confirm: takes pairs (a, b) and returns those that are linked.
 
-    All pairs of a bucket count as candidates, but few need a test. First each
-    item is tested against the smallest of its bucket. Only where a bucket then
-    still holds several components are pairs across these tested, so a large
-    group of near copies costs about one test for each item and no link
-    between two components is missed.
+    All pairs of a bucket whose sketches are close count as candidates, but few
+    need a test. First each item is tested against the hub of its bucket, the item
+    that shares most buckets with others; in a group of edited copies that is the
+    original or what comes nearest to it. Only where a bucket then still holds
+    several components are pairs across these tested, so a large group of near
+    copies costs about one test for each item and no link between two components
+    is missed.
     """
-    least = members.groupBy("bucket").agg(F.min("id").alias("a"))
-    first = members.join(least, "bucket").where("id <> a").select("a", F.col("id").alias("b")).distinct()
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"))
+    weights = members.join(sizes, "bucket").groupBy("id").agg(F.sum("n").alias("weight")).join(sketches, "id")
+    items = stored(members.join(weights, "id"), "bucket-items")
+    hubs = items.groupBy("bucket").agg(F.max(F.struct("weight", "id", "sketch")).alias("hub"))
+    first = stored(items.join(hubs, "bucket").where((F.col("id") != F.col("hub.id")) & close(F.col("sketch"), F.col("hub.sketch")))
+                   .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct(), "hub-pairs")
     links = stored(confirm(first), "links")
     groups = connected_components(links)
 
-    known = members.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("part"))
+    known = items.join(groups, "id", "left").select("bucket", "id", "sketch", F.coalesce("component", "id").alias("part"))
     parts = known.groupBy("bucket", "part").agg(F.count("*").alias("n"))
     main = (parts.groupBy("bucket").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("k"))
             .where("k > 1").select("bucket", "main"))
     split = stored(known.join(main, "bucket"), "split-buckets")
-    a = split.where("part <> main").select("bucket", F.col("id").alias("a"), F.col("part").alias("part_a"))
-    b = split.select("bucket", F.col("id").alias("b"), F.col("part").alias("part_b"), "main")
-    across = (a.join(b, "bucket").where("part_a <> part_b and (part_b = main or a < b)")
-              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-              .join(first, ["a", "b"], "left_anti"))
+    a = split.where("part <> main").select("bucket", F.col("id").alias("a"), F.col("part").alias("part_a"), F.col("sketch").alias("sketch_a"))
+    b = split.select("bucket", F.col("id").alias("b"), F.col("part").alias("part_b"), F.col("sketch").alias("sketch_b"), "main")
+    new = (F.col("part_a") != F.col("part_b")) & ((F.col("part_b") == F.col("main")) | (F.col("a") < F.col("b")))
+    across = stored(a.join(b, "bucket").where(new & close(F.col("sketch_a"), F.col("sketch_b")))
+                    .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+                    .join(first, ["a", "b"], "left_anti"), "cross-pairs")
     return connected_components(links.union(stored(confirm(across), "links").select("a", "b")))
