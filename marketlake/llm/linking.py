@@ -36,13 +36,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges.select("b", "b").distinct())
 
 
-def link_buckets(members: DataFrame, sketches: DataFrame, close: Callable[[Column, Column], Column],
+def link_buckets(members: DataFrame, sketches: DataFrame, close: Callable[[Column, Column, Column | None], Column],
                  confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(id, component) of the items that confirmed links connect.
 
     members: (bucket, id), one row each, only buckets of two items or more.
     sketches: (id, sketch) of these items. close: whether two sketches may belong
-    to linked items. confirm: takes pairs (a, b) and returns those that are linked.
+    to linked items; given a bucket, it may say no in all but one of the buckets
+    that the two share. confirm: takes pairs (a, b) and returns those that are linked.
 
     All pairs of a bucket whose sketches are close count as candidates, but few
     need a test. First each item is tested against the hub of its bucket, the item
@@ -53,23 +54,26 @@ def link_buckets(members: DataFrame, sketches: DataFrame, close: Callable[[Colum
     is missed.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n"))
-    weights = members.join(sizes, "bucket").groupBy("id").agg(F.sum("n").alias("weight")).join(sketches, "id")
-    items = stored(members.join(weights, "id"), "bucket-items")
-    hubs = items.groupBy("bucket").agg(F.max(F.struct("weight", "id", "sketch")).alias("hub"))
-    first = stored(items.join(hubs, "bucket").where((F.col("id") != F.col("hub.id")) & close(F.col("sketch"), F.col("hub.sketch")))
-                   .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct(), "hub-pairs")
+    weights = members.join(sizes, "bucket").groupBy("id").agg(F.sum("n").alias("weight"))
+    items = members.join(weights, "id")
+    hubs = items.groupBy("bucket").agg(F.max(F.struct("weight", "id")).alias("hub")).select("bucket", F.col("hub.id").alias("hub"))
+    first = (members.join(hubs, "bucket").where("id <> hub")
+             .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
+    of_a, of_b = (sketches.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
+    first = stored(first.join(of_a, "a").join(of_b, "b").where(close(F.col("sketch_a"), F.col("sketch_b"), None)).select("a", "b"),
+                   "hub-pairs")
     links = stored(confirm(first), "links")
     groups = connected_components(links)
 
-    known = items.join(groups, "id", "left").select("bucket", "id", "sketch", F.coalesce("component", "id").alias("part"))
+    known = members.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("part"))
     parts = known.groupBy("bucket", "part").agg(F.count("*").alias("n"))
     main = (parts.groupBy("bucket").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("k"))
             .where("k > 1").select("bucket", "main"))
     split = stored(known.join(main, "bucket"), "split-buckets")
-    a = split.where("part <> main").select("bucket", F.col("id").alias("a"), F.col("part").alias("part_a"), F.col("sketch").alias("sketch_a"))
-    b = split.select("bucket", F.col("id").alias("b"), F.col("part").alias("part_b"), F.col("sketch").alias("sketch_b"), "main")
+    a = split.where("part <> main").select("bucket", F.col("id").alias("a"), F.col("part").alias("part_a")).join(of_a, "a")
+    b = split.select("bucket", F.col("id").alias("b"), F.col("part").alias("part_b"), "main").join(of_b, "b")
     new = (F.col("part_a") != F.col("part_b")) & ((F.col("part_b") == F.col("main")) | (F.col("a") < F.col("b")))
-    across = stored(a.join(b, "bucket").where(new & close(F.col("sketch_a"), F.col("sketch_b")))
+    across = stored(a.join(b, "bucket").where(new & close(F.col("sketch_a"), F.col("sketch_b"), F.col("bucket")))
                     .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
                     .join(first, ["a", "b"], "left_anti"), "cross-pairs")
     return connected_components(links.union(stored(confirm(across), "links").select("a", "b")))

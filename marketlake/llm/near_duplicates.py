@@ -26,14 +26,15 @@ SHINGLE_WORDS = 5
 #: Groups in each of the two collections, and MinHash values in each group.
 #: Two documents of similarity 0.75 share a key with probability 0.997.
 GROUPS, GROUP_VALUES = 12, 3
-#: Three bits of each of the 72 MinHash values are kept to compare documents
-#: roughly. Linked documents differ in 16 values on average, and in more than 29
-#: once in ten thousand.
-MAX_DIFFERENT = 29
+#: Bits of the sketch by which candidates are compared before their full sets
+#: are. Documents of similarity 0.75 differ in 128 bits on average, and in more
+#: than 171 once in twenty thousand.
+SKETCH_BITS, MAX_DIFFERENT = 1024, 171
 
 _RANDOM = np.random.Generator(np.random.PCG64(20240229))
 _FACTORS = _RANDOM.integers(0, 2**63, (2 * GROUPS * GROUP_VALUES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _OFFSETS = _RANDOM.integers(0, 2**63, (2 * GROUPS * GROUP_VALUES, 1), dtype=np.uint64)
+_SKETCH_FACTORS = _RANDOM.integers(0, 2**63, (SKETCH_BITS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACES = _RANDOM.integers(0, 2**63, max(SHINGLE_WORDS, GROUP_VALUES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -66,31 +67,48 @@ def _set_id(items: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(items.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def minhash(items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of a non-empty set: one hash for each MinHash group, and the sketch, four
-    numbers with three bits of eighteen MinHash values each."""
-    least = np.full(len(_FACTORS), np.iinfo(np.uint64).max)
-    for at in range(0, len(items), 8192):
-        least = np.minimum(least, (items[at:at + 8192] * _FACTORS + _OFFSETS).min(axis=1))
+def minhash_groups(items: np.ndarray) -> np.ndarray:
+    """One hash for each MinHash group of a non-empty set."""
+    least = _least(items, _FACTORS) + _OFFSETS[:, 0]
     grouped = _mixed(least.reshape(-1, GROUP_VALUES)) * _PLACES[:GROUP_VALUES]
-    bits = (_mixed(least) & np.uint64(7)).reshape(4, -1) << np.arange(0, 54, 3, dtype=np.uint64)
-    return _mixed(grouped.sum(axis=1, dtype=np.uint64)), bits.sum(axis=1, dtype=np.uint64)
+    return _mixed(grouped.sum(axis=1, dtype=np.uint64))
 
 
-def _close(a: Column, b: Column) -> Column:
-    """Whether two sketches differ in no more values than linked documents may."""
-    different = F.lit(0)
-    for k in range(4):
-        bits = F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))
-        any_bit = bits.bitwiseOR(F.shiftright(bits, 1)).bitwiseOR(F.shiftright(bits, 2))
-        different = different + F.bit_count(any_bit.bitwiseAND(F.lit(sum(1 << 3 * j for j in range(18)))))
-    return different <= MAX_DIFFERENT
+def _least(items: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The smallest product of any item with each factor."""
+    least = np.full(len(factors), np.iinfo(np.uint64).max)
+    for at in range(0, len(items), 1024):
+        least = np.minimum(least, (items[at:at + 1024] * factors).min(axis=1))
+    return least
+
+
+def sketch(items: np.ndarray) -> np.ndarray:
+    """One bit of each of SKETCH_BITS further MinHash values, 64 to a number."""
+    return np.packbits((_mixed(_least(items, _SKETCH_FACTORS)) & np.uint64(1)).astype(np.uint8)).view(np.int64)
+
+
+def _close(a: Column, b: Column, bucket: Column | None) -> Column:
+    """Whether two sketches differ in no more bits than linked documents may, and
+    bucket is the first that the two documents share."""
+    bits = [F.bit_count(F.get(a["bits"], F.lit(k)).bitwiseXOR(F.get(b["bits"], F.lit(k)))) for k in range(SKETCH_BITS // 64)]
+    near = sum(bits[1:], bits[0]) <= MAX_DIFFERENT
+    if bucket is None:
+        return near
+    shared = []
+    for start in (0, GROUPS):
+        place, value = F.lit(None).cast("int"), F.lit(None).cast("long")
+        for k in reversed(range(GROUPS)):
+            mine = F.get(a["groups"], F.lit(start + k))
+            same = mine == F.get(b["groups"], F.lit(start + k))
+            place, value = F.when(same, F.lit(k)).otherwise(place), F.when(same, mine).otherwise(value)
+        shared += [place, value]
+    return near & (F.xxhash64(*shared) == bucket)
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, set_id (equal for equal sets), MinHash groups and sketch."""
+    """doc_id, n_shingles, set_id (equal for equal sets) and MinHash groups."""
     result = StructType([StructField("n_shingles", LongType()), StructField("set_id", LongType()),
-                         StructField("groups", ArrayType(LongType())), StructField("sketch", ArrayType(LongType()))])
+                         StructField("groups", ArrayType(LongType()))])
 
     @F.pandas_udf(result)
     def signature(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -99,25 +117,28 @@ def _signatures(docs: DataFrame) -> DataFrame:
             for text in texts:
                 items = shingles(text)
                 if len(items):
-                    rows.append((len(items), _set_id(items), *(x.view(np.int64) for x in minhash(items))))
+                    rows.append((len(items), _set_id(items), minhash_groups(items).view(np.int64)))
                 else:
-                    rows.append((0, None, None, None))
+                    rows.append((0, None, None))
             yield pd.DataFrame({"n_shingles": [r[0] for r in rows],
                                 "set_id": pd.array([r[1] for r in rows], dtype="Int64"),
-                                "groups": [r[2] for r in rows], "sketch": [r[3] for r in rows]})
+                                "groups": [r[2] for r in rows]})
 
     return docs.select("doc_id", signature("text").alias("s")).select("doc_id", "s.*")
 
 
 def _full_sets(docs: DataFrame) -> DataFrame:
-    """(id, items): every distinct set of the documents, by its set_id."""
-    result = StructType([StructField("id", LongType()), StructField("items", ArrayType(LongType()))])
+    """(id, items, bits): every distinct set of the documents, by its set_id, with
+    the bits of its sketch."""
+    result = StructType([StructField("id", LongType()), StructField("items", ArrayType(LongType())),
+                         StructField("bits", ArrayType(LongType()))])
 
     @F.pandas_udf(result)
     def full_set(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             sets = [shingles(text) for text in texts]
-            yield pd.DataFrame({"id": [_set_id(items) for items in sets], "items": [items.view(np.int64) for items in sets]})
+            yield pd.DataFrame({"id": [_set_id(items) for items in sets], "items": [items.view(np.int64) for items in sets],
+                                "bits": [sketch(items) for items in sets]})
 
     return docs.select(full_set("text").alias("s")).select("s.*").dropDuplicates(["id"])
 
@@ -145,7 +166,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(_signatures(docs), "signatures")
     sets = stored(signed.where("set_id is not null").groupBy("set_id")
-                  .agg(F.min("doc_id").alias("doc_id"), F.first("groups").alias("groups"), F.first("sketch").alias("sketch")), "sets")
+                  .agg(F.min("doc_id").alias("doc_id"), F.first("groups").alias("groups")), "sets")
 
     keys = _table_keys(sets)
     shared = keys.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
@@ -163,7 +184,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
                 .select("a", "b", common.alias("both"), (F.size("items_a") + F.size("items_b")).alias("sum"))
                 .where(F.col("both") * 100 >= (F.col("sum") - F.col("both")) * percent).select("a", "b"))
 
-    groups = link_buckets(members, sets.select(F.col("set_id").alias("id"), "sketch"), _close, confirm).select(F.col("id").alias("set_id"), "component")
+    sketches = (full.select("id", "bits").join(sets.select(F.col("set_id").alias("id"), "groups"), "id")
+                .select("id", F.struct("bits", "groups").alias("sketch")))
+    groups = link_buckets(members, stored(sketches, "sketches"), _close, confirm).select(F.col("id").alias("set_id"), "component")
     named = sets.join(groups, "set_id", "left").select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     by_set = named.join(names, "component").select("set_id", "component_id")
