@@ -34,6 +34,12 @@ def ratio(num, den) -> Column:
     return F.when(d != 0, F.try_divide(_col(num), d))
 
 
+def number(c) -> Column:
+    """Text to double; text that a cast takes although it is no plain number,
+    such as ``NaN`` or ``1d``, gives NULL."""
+    return F.when(~_col(c).rlike("[A-DF-Za-df-z]"), _col(c).try_cast("double"))
+
+
 def text_number(c) -> Column:
     """Text with comma grouping to double; blank or unreadable gives NULL."""
     cleaned = F.trim(F.regexp_replace(_col(c), ",", ""))

@@ -15,7 +15,7 @@ from marketlake.operators import snapshots as sn
 from marketlake.plans.common import scalar, stored_candles
 from marketlake.schemas import SNAPSHOT_COLUMNS, SPOT_TICKER_BODY
 from marketlake.session import new_run_dir
-from marketlake.sinks import insert_ignore_table, upsert, upsert_columns, write_append, write_replace
+from marketlake.sinks import insert_ignore, insert_ignore_table, upsert, upsert_columns, write_replace
 from marketlake.sources import decoders as dec
 from marketlake.sources import responses as rsp
 from marketlake.sources import trades as tr
@@ -102,7 +102,7 @@ def snapshot_collection(spark: SparkSession, root: str, target: str | None = Non
     responses = _responses(spark, root)
     bad = rsp.quarantine(responses.where((F.col("venue") == "spot_a")
                                          & F.col("endpoint").isin("ticker", "simple/price")))
-    write_append(bad, f"{path}_quarantine")
+    insert_ignore(spark, f"{path}_quarantine", bad, ["response_id"])
     upsert(spark, path, rows.withColumn("date", F.to_date("log_dt")), ["venue", "market", "log_dt"], ["date"])
     return spark.read.parquet(path).select(*SNAPSHOT_COLUMNS)
 
@@ -303,7 +303,7 @@ def spot_price_load(spark: SparkSession, root: str, target: str | None = None) -
     out = rows.select(F.lit("spot_b").alias("venue"), "log_dt", "market", "price")
     path = target or f"{new_run_dir(spark, 'snapshots')}/spot_prices"
     bad = rsp.quarantine(responses.where((F.col("venue") == "spot_b") & (F.col("endpoint") == "ticker")))
-    write_append(bad, f"{path}_quarantine")
+    insert_ignore(spark, f"{path}_quarantine", bad, ["response_id"])
     upsert(spark, path, out.withColumn("date", F.to_date("log_dt")), ["venue", "market", "log_dt"], ["date"])
     return spark.read.parquet(path).select("venue", "log_dt", "market", "price")
 
@@ -314,7 +314,7 @@ def futures_ticker_load(spark: SparkSession, root: str, target: str | None = Non
     rows = dec.futures_snapshots(dec.futures_ticker_elements(responses, require="code"))
     path = target or f"{new_run_dir(spark, 'futures')}/futures_snapshots"
     bad = rsp.quarantine(responses.where((F.col("venue") == "perp_a") & (F.col("endpoint") == "tickers")))
-    write_append(bad, f"{path}_quarantine")
+    insert_ignore(spark, f"{path}_quarantine", bad, ["response_id"])
     upsert_columns(spark, path, rows.withColumn("date", F.to_date("log_dt")), ["venue", "market", "log_dt"],
                    ["price"], ["volume", "funding_rate"], ["date"])
     return spark.read.parquet(path).select("venue", "log_dt", "market", "price", "volume", "funding_rate")

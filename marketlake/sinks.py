@@ -9,19 +9,31 @@ atomic across partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
-from marketlake.session import new_run_dir
+from marketlake.session import new_run_dir, work_root
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None when nothing was written there yet."""
+    """The table at ``path``, or None when nothing was written there yet.
+
+    Spark guesses the types of partition columns and would take the grain
+    ``1d`` for a number, so a grain is always read as text.
+    """
     try:
-        return spark.read.parquet(path)
+        found = spark.read.parquet(path)
     except AnalysisException:
         return None
+    schema = StructType([StructField(f.name, StringType()) if f.name == "grain" else f for f in found.schema])
+    return found if schema == found.schema else spark.read.schema(schema).parquet(path)
+
+
+def _computed_once(rows: DataFrame) -> DataFrame:
+    work_root(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def _write(df: DataFrame, path: str, mode: str, partition_by) -> None:
@@ -39,20 +51,41 @@ def write_append(df: DataFrame, path: str, partition_by=()) -> None:
 
 def write_replace(df: DataFrame, path: str, partition_by=()) -> None:
     """Replace the whole table."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
 
+def in_same_partitions(rows: DataFrame, partition_by) -> Column:
+    """Whether a stored row lies in a partition that holds one of the given rows.
+
+    The few partition values reach the driver and become literals, so that the
+    scan of the stored table reads only their folders.
+    """
+    found = rows.select(*partition_by).distinct().collect() if partition_by else [()]
+    same = F.lit(False)
+    for values in found:
+        one = F.lit(True)
+        for name, value in zip(partition_by, values):
+            one = one & F.col(name).eqNullSafe(F.lit(value))
+        same = same | one
+    return same
+
+
 def insert_ignore(spark: SparkSession, path: str, rows: DataFrame, keys, partition_by=()) -> None:
     """Append rows whose key is not stored yet; a stored row wins a clash.
 
     ``rows`` must hold one row per key. A rerun appends nothing.
     """
     old = read_if_exists(spark, path)
-    new = rows if old is None else rows.join(old.select(*keys), list(keys), "left_anti")
-    write_append(new, path, partition_by)
+    if old is not None:
+        rows = _computed_once(rows)
+        stored = old.where(in_same_partitions(rows, partition_by)).select(*keys)
+        rows = rows.join(stored, list(keys), "left_anti")
+    write_append(rows, path, partition_by)
 
 
 def upsert(spark: SparkSession, path: str, rows: DataFrame, keys, partition_by=()) -> None:
@@ -66,8 +99,8 @@ def upsert(spark: SparkSession, path: str, rows: DataFrame, keys, partition_by=(
     if old is None:
         write_append(rows, path, partition_by)
         return
-    touched = rows.select(*partition_by).distinct() if partition_by else None
-    old_part = old.join(touched, partition_by, "left_semi") if partition_by else old
+    rows = _computed_once(rows)
+    old_part = old.where(in_same_partitions(rows, partition_by))
     kept = old_part.join(rows.select(*keys), keys, "left_anti")
     merged = kept.unionByName(rows.select(*old.columns)).checkpoint()
     _write(merged, path, "overwrite", partition_by)
@@ -99,8 +132,8 @@ def upsert_columns(spark: SparkSession, path: str, rows: DataFrame, keys, update
     if old is None:
         write_append(rows, path, partition_by)
         return
-    touched = rows.select(*partition_by).distinct() if partition_by else None
-    old_part = old.join(touched, partition_by, "left_semi") if partition_by else old
+    rows = _computed_once(rows)
+    old_part = old.where(in_same_partitions(rows, partition_by))
     extra = [p for p in partition_by if p not in keys and p not in update_cols and p not in keep_cols]
     merged = merge_columns(old_part, rows, keys, update_cols, list(keep_cols) + extra)
     merged = merged.select(*old.columns).checkpoint()
@@ -117,7 +150,7 @@ def upsert_table(spark: SparkSession, rows: DataFrame, keys, partition_by=(), ta
     path = _target(spark, target, name)
     cols = rows.columns
     upsert(spark, path, rows, keys, partition_by)
-    return spark.read.parquet(path).select(*cols)
+    return read_if_exists(spark, path).select(*cols)
 
 
 def insert_ignore_table(spark: SparkSession, rows: DataFrame, keys, partition_by=(),
@@ -126,7 +159,7 @@ def insert_ignore_table(spark: SparkSession, rows: DataFrame, keys, partition_by
     path = _target(spark, target, name)
     cols = rows.columns
     insert_ignore(spark, path, rows, keys, partition_by)
-    return spark.read.parquet(path).select(*cols)
+    return read_if_exists(spark, path).select(*cols)
 
 
 def month_of(col: str = "log_dt"):

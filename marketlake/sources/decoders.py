@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.jsontext import is_array, is_object, parse_once
-from marketlake.functions.numbers import korean_money, text_integer, text_number
+from marketlake.functions.numbers import korean_money, number, text_integer, text_number
 from marketlake.functions.timecols import epoch_ms_to_ts, poll_bucket
 from marketlake.operators.candles import latest_per_key
 from marketlake.schemas import (
@@ -34,7 +34,7 @@ def latest_response(df: DataFrame, keys) -> DataFrame:
 
 
 def _num(c: Column) -> Column:
-    return c.try_cast("double")
+    return number(c)
 
 
 # ---------------------------------------------------------------- candles
@@ -66,12 +66,12 @@ def spot_candle_rows(responses: DataFrame, grains=None) -> DataFrame:
                       _num(F.col("candle_acc_trade_volume")).alias("volume"),
                       _num(F.col("candle_acc_trade_price")).alias("amount"),
                       "fetched_at")
-            .where(F.col("log_dt").isNotNull() & F.col("market").isNotNull()))
+            .where(F.col("market").isNotNull()))
 
 
 def spot_candles(responses: DataFrame, grains=None) -> DataFrame:
     """Typed spot candles, the latest fetch winning per key."""
-    rows = spot_candle_rows(responses, grains)
+    rows = spot_candle_rows(responses, grains).where(F.col("log_dt").isNotNull())
     return latest_response(rows, ["venue", "grain", "market", "log_dt"]).select(*CANDLE_COLUMNS)
 
 
