@@ -107,7 +107,8 @@ def train(documents: DataFrame, labels: DataFrame, max_documents: int = 50_000,
     labels = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, max_documents / max(1, labels.count()))
     labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    rows = documents.select("doc_id", "text").join(labels, "doc_id")
+    # At most about max_documents pairs of numbers are broadcast, so no text moves.
+    rows = documents.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
     sizes = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
