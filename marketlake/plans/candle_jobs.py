@@ -124,14 +124,20 @@ def newest_rows(spark: SparkSession, root: str, n: int = 10000) -> DataFrame:
     return read_table(spark, root, "candles").orderBy(F.col("log_dt").desc()).limit(n)
 
 
-def table_replication(spark: SparkSession, root: str, n: int = 10000, target: str | None = None) -> DataFrame:
-    """Copies the newest N rows of each time-stamped table into a replaced target.
+#: The tables that a market data folder holds.
+STORED_TABLES = ("api_responses", "candles", "coin_supply", "feed_timings", "landed_polls", "listings",
+                 "market_snapshots", "trade_frames")
 
-    Shown for candles and market snapshots; returns the candle copy as read
-    back from the target.
+
+def table_replication(spark: SparkSession, root: str, n: int = 10000, target: str | None = None,
+                      tables=STORED_TABLES) -> DataFrame:
+    """Copies every stored table into a replaced target: the newest N rows by
+    ``log_dt``, or all rows of a table without it.
+
+    Returns the candle copy as read back from the target.
     """
     target = target or new_run_dir(spark, "replica")
-    for name in ("candles", "market_snapshots"):
+    for name in tables:
         src = read_table(spark, root, name)
         copy = src.orderBy(F.col("log_dt").desc()).limit(n) if "log_dt" in src.columns else src
         write_replace(copy, f"{target}/{name}")

@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from marketlake.plans import candle_jobs
 from marketlake.sources import decoders as dec
 from marketlake.sources import responses as rsp
 from marketlake.sources import trades as tr
@@ -90,3 +91,24 @@ def test_foreign_price_asof_reuses_last_good(spark):
     got = {r.response_id: r.asof_value for r in
            asof_latest(p, ["response_id"], "fetched_at", good, "fetched_at", ["response_id"], "good_id").collect()}
     assert got == {1: 1, 2: 1, 3: 3}
+
+
+def test_only_whole_json_objects_with_a_text_market_are_trades(spark):
+    """The payloads are made up for the test."""
+    good = '{"ty":"trade","cd":"KRW-A","tp":1.5,"tv":2,"ab":"ASK","tms":1000,"sid":7,"x":{"y":[1]}}'
+    rows = {1: good, 2: f" {good} ", 3: good + " text", 4: good + good, 5: f"{good},{good}", 6: good.replace('"KRW-A"', "123"),
+            7: good.replace("KRW-A", "123"), 8: good[:-9], 9: f"[{good}]", 10: None, 11: '{"status":"UP"}', 12: good.replace("1.5", '"NaN"')}
+    frames = spark.createDataFrame([(k, None, v) for k, v in rows.items()], "frame_id long, received_at timestamp, payload string")
+    reasons = {r.frame_id: r.reason for r in tr.parse_frames(frames).collect()}
+    assert reasons == {1: None, 2: None, 3: "not_json_object", 4: "not_json_object", 5: "not_json_object", 6: "missing_market",
+                       7: None, 8: "not_json_object", 9: "not_json_object", 10: "not_json_object", 11: "not_trade", 12: "bad_price"}
+
+
+def test_replication_copies_every_table(spark, data_dir, tmp_path):
+    source, target = f"{data_dir}/sf0.001", str(tmp_path / "copy")
+    for n in (50, 20):  # the second run replaces what the first one wrote
+        assert candle_jobs.table_replication(spark, source, n, target).count() == n
+    for name in candle_jobs.STORED_TABLES:
+        stored = spark.read.parquet(f"{source}/{name}.parquet")
+        expected = min(20, stored.count()) if "log_dt" in stored.columns else stored.count()
+        assert spark.read.parquet(f"{target}/{name}").count() == expected
