@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import indicators as ind
 from marketlake.plans.common import earliest_time, latest_time, stored_candles
-from marketlake.sinks import upsert_table
+from marketlake.schemas import CANDLE_KEY, INDICATOR_PARTITIONS
+from marketlake.sinks import month_of, upsert_table
 
 MA_COLUMNS = [f"ma_{n}" for n in ind.HORIZONS]
 
@@ -41,6 +42,12 @@ def moving_averages_asof(spark: SparkSession, root: str, venue: str = "spot_a",
     return ind.averages_at(candles, anchor, grain)
 
 
+def _stored_indicators(spark: SparkSession, rows: DataFrame, target: str | None) -> DataFrame:
+    """The indicator table after rows were upserted into it."""
+    return upsert_table(spark, rows.withColumn("month", month_of("log_dt")), CANDLE_KEY, INDICATOR_PARTITIONS,
+                        target=target, name="indicators").drop("month")
+
+
 def indicator_replay(spark: SparkSession, root: str, venue: str = "spot_a", grain: str = "1h",
                      start=None, end=None, target: str | None = None) -> DataFrame:
     """Dense indicator history: the anchored job replayed at every slot.
@@ -56,16 +63,13 @@ def indicator_replay(spark: SparkSession, root: str, venue: str = "spot_a", grai
     if start is None or end is None:
         return ind.replay(candles, grain, "1970-01-01", "1970-01-01").limit(0)
     rows = ind.replay(candles, grain, start, end)
-    table = upsert_table(spark, rows, ["venue", "grain", "market", "log_dt"],
-                         partition_by=["venue", "grain"], target=target, name="indicators")
-    return table
+    return _stored_indicators(spark, rows, target)
 
 
 def indicator_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Averages and cross flags for every stored candle, upserted by key."""
     rows = ind.indicators(stored_candles(spark, root))
-    return upsert_table(spark, rows, ["venue", "grain", "market", "log_dt"],
-                        partition_by=["venue", "grain"], target=target, name="indicators")
+    return _stored_indicators(spark, rows, target)
 
 
 def flagship(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ def struct(*fields) -> T.StructType:
 
 
 CANDLE_KEY = ["venue", "grain", "market", "log_dt"]
+INDICATOR_PARTITIONS = ["venue", "grain", "month"]
 CANDLE_VALUES = ["opening_price", "trade_price", "high_price", "low_price", "volume", "amount"]
 CANDLE_COLUMNS = CANDLE_KEY + CANDLE_VALUES + ["fetched_at"]
 

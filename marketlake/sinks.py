@@ -21,13 +21,13 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None when nothing was written there yet.
 
     Spark guesses the types of partition columns and would take the grain
-    ``1d`` for a number, so a grain is always read as text.
+    ``1d`` for a number, so grains and months are always read as text.
     """
     try:
         found = spark.read.parquet(path)
     except AnalysisException:
         return None
-    schema = StructType([StructField(f.name, StringType()) if f.name == "grain" else f for f in found.schema])
+    schema = StructType([StructField(f.name, StringType()) if f.name in ("grain", "month") else f for f in found.schema])
     return found if schema == found.schema else spark.read.schema(schema).parquet(path)
 
 
@@ -162,6 +162,6 @@ def insert_ignore_table(spark: SparkSession, rows: DataFrame, keys, partition_by
     return read_if_exists(spark, path).select(*cols)
 
 
-def month_of(col: str = "log_dt"):
+def month_of(col: str | Column = "log_dt") -> Column:
     """Month partition value of a timestamp column."""
-    return F.date_format(F.col(col), "yyyy-MM")
+    return F.date_format(col, "yyyy-MM")
