@@ -8,6 +8,7 @@ more come before those that ask for less.
 
 from __future__ import annotations
 
+import re
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -31,6 +32,10 @@ SENTENCES = {
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as "
     "published by the free software foundation either version 3 of the license or at your option any later version": "Gpl3OrLater",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as "
+    "published by the free software foundation version 3": "Gpl3",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as "
+    "published by the free software foundation version 3 of the license": "Gpl3",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as "
     "published by the free software foundation either version 2 of the license or at your option any later version": "Gpl2OrLater",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following "
     "conditions are met": "BsdGrant",
@@ -70,15 +75,24 @@ RULES = [
 
 #: Only texts with one of these words can hold a known sentence.
 _TELLING = r"(?i)licen[sc]e|rights reserved|permission|redistribution|free software|unencumbered"
-#: A sentence ends at a line's end, or at a stop, colon or mark before white space.
-_SENTENCE_END = r"\n|(?<=[.:;!?])\s+"
+#: Lines without letters or digits part a text into paragraphs.
+_PARAGRAPH_END = r"\n[^\p{L}\p{N}]*\n"
+#: The first three words of a known sentence, behind marks of comments or lists.
+_KNOWN_START = r"[^\p{L}\p{N}]*(?i:" + "|".join(
+    sorted({r"[^\p{L}\p{N}]+".join(re.findall(r"\w+", s)[:3]) for s in SENTENCES})) + r")(?![\p{L}\p{N}])"
+#: A sentence ends at a stop or mark before white space, but not within "v. 2.0". As
+#: notices differ in the marks inside a sentence, a colon or semicolon ends one only
+#: where no small letter follows, or where a known sentence starts. That also parts
+#: a sentence from a line above it that has no stop, such as a copyright line.
+_SENTENCE_END = rf"(?<=[.!?])(?<!\b[vV]\.)\s+|(?<=[:;])\s+(?!\p{{Ll}})|(?:(?<=[:;])\s+|\n)(?={_KNOWN_START})"
 
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in order.
 
     Licence texts break sentences over lines, so a line break counts as an end
-    only where the line alone, or the text without line breaks, gives a match.
+    only where the lines of a paragraph alone give no fewer matches than the
+    paragraph without line breaks.
     """
     known = F.create_map(*chain.from_iterable((F.lit(s), F.lit(i)) for s, i in SENTENCES.items()))
 
@@ -86,9 +100,13 @@ def sentence_ids(text: Column) -> Column:
         normal = F.transform(sentences, lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " ")))
         return F.filter(F.transform(normal, lambda s: F.try_element_at(known, s)), lambda i: i.isNotNull())
 
-    by_line = found(F.split(text, _SENTENCE_END))
-    joined = found(F.split(F.regexp_replace(text, r"\s*\n\s*", " "), r"(?<=[.:;!?])\s+"))
-    return F.when(F.size(joined) > F.size(by_line), joined).otherwise(by_line)
+    def of_paragraph(paragraph: Column) -> Column:
+        by_line = found(F.split(paragraph, rf"\n|(?<=[:;])\s+|{_SENTENCE_END}"))
+        joined = found(F.split(paragraph, _SENTENCE_END))
+        return F.when(F.size(joined) > F.size(by_line), joined).otherwise(by_line)
+
+    paragraphs = F.filter(F.split(text, _PARAGRAPH_END), lambda p: p.rlike(_TELLING))
+    return F.flatten(F.transform(paragraphs, of_paragraph))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
