@@ -3,7 +3,7 @@
 The page is read as a stream of parser events into lines, one for each block.
 Each line has a text-to-tag ratio; ratios are smoothed by a Gaussian and split
 into two clusters. The lines of the high cluster show which element of the page
-holds the content, and all blocks of that element are the text.
+holds the content, and all blocks of the article around it are the text.
 """
 
 from __future__ import annotations
@@ -22,11 +22,14 @@ from marketlake.session import ship_package
 #: Elements without text of the page's own.
 SKIPPED = frozenset("head script style noscript template nav footer aside form button select textarea "
                     "iframe object svg canvas audio video dialog menu".split())
+#: Of these, the ones that never wrap a page's article.
+EMBEDDED = frozenset("head script style noscript template button select textarea iframe object svg canvas audio video".split())
 #: Words in a class, id or role that mark menus, notices, adverts and comments.
 SKIPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|discussion|disqus|footer|"
     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|notification|pagination|popup|promo\w*|related|"
     r"search|share|sharing|sidebar|social|sponsor\w*|subscribe|subscription|toolbar|widget)(?:$|[\s_-])", re.I)
+ARTICLES = ("main", "article")
 CONTAINERS = frozenset("html body main article section div td".split())
 BLOCKS = CONTAINERS | SKIPPED | frozenset(
     "header p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr th caption blockquote pre figure "
@@ -42,19 +45,29 @@ class _Lines(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self._open: list[tuple[str, bool, int]] = []  # tag, whether skipped, number of the container
-        self._containers, self._text, self._tags = 0, [], 0
+        self.kinds: list[str] = []  # tag of each element, by its number
+        self._found: list[tuple[str, int, tuple[int, ...], frozenset[int]]] = []  # with the skipped elements around
+        self._open: list[tuple[str, bool, frozenset[int], int]] = []  # tag, whether embedded, skipped elements, number
+        self._articles: dict[str, list[frozenset[int]]] = {tag: [] for tag in ARTICLES}  # skipped elements around each
+        self._text, self._tags = [], 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.lines.append((text, self._tags, tuple(n for _, _, n in self._open if n)))
+            containers = tuple(n for tag, _, _, n in self._open if tag in CONTAINERS)
+            self._found.append((text, self._tags, containers, self._skipped()))
         self._text, self._tags = [], 0
 
-    def _skipping(self) -> bool:
+    def lines(self) -> list[tuple[str, int, tuple[int, ...]]]:
+        """The blocks, once the page is read."""
+        return [(text, tags, containers) for text, tags, containers, skipped in self._found if not skipped]
+
+    def _embedded(self) -> bool:
         return bool(self._open) and self._open[-1][1]
 
+    def _skipped(self) -> frozenset[int]:
+        return self._open[-1][2] if self._open else frozenset()
+
     def handle_starttag(self, tag, attrs):
         self._tags += 1
         if tag not in BLOCKS:
@@ -68,24 +81,29 @@ class _Lines(HTMLParser):
         while self._open and (self._open[-1][0] in ends or self._open[-1][0] == "p"):
             self._open.pop()
         names = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role"))
-        in_article = any(t == "article" for t, _, _ in self._open)
-        skipped = (self._skipping() or tag in SKIPPED or tag == "header" and not in_article
-                   or tag not in ("html", "body", "main", "article") and bool(SKIPPED_NAMES.search(names))
-                   or any(key == "hidden" for key, _ in attrs))
-        self._containers += tag in CONTAINERS
-        self._open.append((tag, skipped, self._containers if tag in CONTAINERS else 0))
+        in_article = any(t == "article" for t, *_ in self._open)
+        skips = (tag in SKIPPED or tag == "header" and not in_article
+                 or tag not in ("html", "body", "main", "article") and bool(SKIPPED_NAMES.search(names))
+                 or any(key == "hidden" for key, _ in attrs))
+        number, embedded, skipped = len(self.kinds), self._embedded() or tag in EMBEDDED, self._skipped()
+        self.kinds.append(tag)
+        if skips:
+            skipped |= {number}
+        if tag in ARTICLES and not embedded:
+            self._articles[tag].append(skipped)
+        self._open.append((tag, embedded, skipped, number))
 
     def handle_endtag(self, tag):
         self._tags += 1
         if tag not in BLOCKS:
             return
         self.end_line()
-        if any(t == tag for t, _, _ in self._open):
+        if any(t == tag for t, *_ in self._open):
             while self._open.pop()[0] != tag:
                 pass
 
     def handle_data(self, data):
-        if not self._skipping():
+        if not self._embedded():
             self._text.append(data)
 
 
@@ -113,18 +131,13 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = parser.lines()
     if not lines:
         return ""
-    # The smallest element that holds nearly all text of the content lines.
-    held: dict[int, int] = {}
-    total = 0
-    for (text, _, containers), chosen in zip(lines, _content_lines(lines)):
-        if chosen:
-            total += len(text)
-            for number in containers:
-                held[number] = held.get(number, 0) + len(text)
-    region = max((n for n, size in held.items() if size >= 0.9 * total), default=None)
+    # The elements that hold every content line, the outermost first.
+    around = [containers for (_, _, containers), chosen in zip(lines, _content_lines(lines)) if chosen]
+    common = [n for n in around[0] if all(n in containers for containers in around)]
+    region = next((n for n in common if parser.kinds[n] in ARTICLES), common[-1] if common else None)
     return "\n\n".join(text for text, _, containers in lines if region is None or region in containers)
 
 

@@ -67,3 +67,18 @@ def test_main_text_leaves_out_the_frame_of_the_page():
             "<aside>Aside</aside></article><div id=comments><p>A reader</div><footer>&copy;</footer>")
     assert main_text(page) == "A & B\n\nFirst line goes on\n\nSecond"
     assert main_text(None) == main_text("") == main_text("<p>") == ""
+
+
+LONG = "A sentence of the story that goes on for a good while, so that it counts as content. " * 6
+
+
+@pytest.mark.parametrize("page", [
+    "<article><h1>Head</h1><p>Lead</p><div class=body><p>{0}<p>{0}</div></article>",
+    "<article><h1>Head</h1><section><p>Lead</section><section><p>{0}<p>{0}</section></article>",
+    "<main><h1>Head</h1><article><p>Lead<div><p>{0}<p>{0}</div></article></main>",
+    "<div><h1>Head</h1><p>Lead</p><p>{0}</p><div><p>{0}</p></div></div>",
+])
+def test_main_text_keeps_all_blocks_of_the_article(page):
+    # Made up for the test.
+    frame = "<body><nav><a href=/>Menu</a></nav>{}<div class=comments-area><article><p>A reader</article></div><footer>End</footer>"
+    assert main_text(frame.format(page.format(LONG))) == "\n\n".join(["Head", "Lead", LONG.strip(), LONG.strip()])
