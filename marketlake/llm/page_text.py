@@ -24,9 +24,10 @@ SKIPPED = frozenset("head script style noscript template nav footer aside form b
                     "iframe object svg canvas audio video dialog menu".split())
 #: Of these, the ones that never wrap a page's article.
 EMBEDDED = frozenset("head script style noscript template button select textarea iframe object svg canvas audio video".split())
-#: Words in a class, id or role that mark menus, notices, adverts and comments.
+#: First words of a class, id or role that mark menus, notices, adverts and comments.
+#: Later words don't count: "has-sidebar" or "with-comments" say what an element holds.
 SKIPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|discussion|disqus|footer|"
+    r"(?:^|\s)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|discussion|disqus|footer|"
     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|notification|pagination|popup|promo\w*|related|"
     r"search|share|sharing|sidebar|social|sponsor\w*|subscribe|subscription|toolbar|widget)(?:$|[\s_-])", re.I)
 ARTICLES = ("main", "article")
@@ -59,8 +60,20 @@ class _Lines(HTMLParser):
         self._text, self._tags = [], 0
 
     def lines(self) -> list[tuple[str, int, tuple[int, ...]]]:
-        """The blocks, once the page is read."""
-        return [(text, tags, containers) for text, tags, containers, skipped in self._found if not skipped]
+        """The blocks, once the page is read.
+
+        If every main or article element is inside skipped ones, those around the
+        first may be no frame but wrap the page. They do if they hold a main element
+        or a single article (comments and teasers are articles too, but many) and
+        more text than the rest, or if there is no other text."""
+        around = [skipped for tag in ARTICLES for skipped in self._articles[tag]]
+        wrappers = around[0] if around and all(around) else frozenset()
+        outside = sum(len(text) for text, _, _, skipped in self._found if not skipped)
+        inside = sum(len(text) for text, _, _, skipped in self._found if skipped and skipped <= wrappers)
+        single = bool(self._articles["main"]) or around.count(wrappers) == 1
+        if outside and not (single and inside > outside):
+            wrappers = frozenset()
+        return [(text, tags, containers) for text, tags, containers, skipped in self._found if skipped <= wrappers]
 
     def _embedded(self) -> bool:
         return bool(self._open) and self._open[-1][1]

@@ -77,6 +77,10 @@ LONG = "A sentence of the story that goes on for a good while, so that it counts
     "<article><h1>Head</h1><section><p>Lead</section><section><p>{0}<p>{0}</section></article>",
     "<main><h1>Head</h1><article><p>Lead<div><p>{0}<p>{0}</div></article></main>",
     "<div><h1>Head</h1><p>Lead</p><p>{0}</p><div><p>{0}</p></div></div>",
+    "<div class='layout has-sidebar'><article><h1>Head</h1><p>Lead<p>{0}<p>{0}</article></div>",
+    "<div class='post with-comments'><h1>Head</h1><p>Lead<p>{0}<p>{0}</div>",
+    "<div id=search-page><article><h1>Head</h1><p>Lead<p>{0}<p>{0}</article></div>",
+    "<form><main><h1>Head</h1><p>Lead<p>{0}<p>{0}</main></form>",
 ])
 def test_main_text_keeps_all_blocks_of_the_article(page):
     # Made up for the test.
