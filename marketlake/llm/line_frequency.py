@@ -2,8 +2,8 @@
 
 Plain counts reject texts that are too short or repeat themselves. Then every
 line is hashed and counted over the documents of its host: lines in more than a
-few documents are page furniture, and a document that mostly consists of such
-lines is rejected as depleted.
+few documents are page furniture. They are taken out of the texts, and a document
+that mostly consists of such lines is rejected as depleted.
 """
 
 from __future__ import annotations
@@ -76,17 +76,43 @@ def text_counts(docs: DataFrame) -> DataFrame:
                     repeated_words(F.col("words")).alias("n_repeat_words")))
 
 
-def furniture_words(docs: DataFrame, host: str, limit: int = LINE_LIMIT) -> DataFrame:
-    """(doc_id, n_line_words, n_furniture): words of each document's distinct
-    lines, and those of lines that more than limit documents of its host have."""
+def _line_key(host: Column, line: Column) -> Column:
+    """The same for lines of a host with the same words in any case and spacing."""
+    return F.xxhash64(host, _words(F.lower(line)))
+
+
+def furniture_lines(docs: DataFrame, host: str, limit: int = LINE_LIMIT) -> DataFrame:
+    """(doc_id, n_line_words, n_furniture, furniture): words of each document's
+    distinct lines, and words and keys of those lines that more than limit
+    documents of its host have. Rows with the same doc_id count as one document."""
     distinct = F.array_distinct(F.split(F.lower("text"), "\n"))
     lines = (docs.where("doc_id is not null").select("doc_id", F.col(host).alias("host"), F.explode(distinct).alias("line"))
-             .select("doc_id", F.xxhash64("host", _words(F.col("line"))).alias("line"), F.size(_words(F.col("line"))).alias("n"))
+             .select("doc_id", _line_key(F.col("host"), F.col("line")).alias("line"), F.size(_words(F.col("line"))).alias("n"))
              .where("n > 0"))
     lines = stored(lines, "line-hashes")
     common = lines.groupBy("line").agg(F.count("*").alias("docs")).where(F.col("docs") > limit).select("line", F.lit(True).alias("common"))
     return (lines.join(common, "line", "left").groupBy("doc_id")
-            .agg(F.sum("n").alias("n_line_words"), F.sum(F.when(F.col("common"), F.col("n")).otherwise(0)).alias("n_furniture")))
+            .agg(F.sum("n").alias("n_line_words"), F.sum(F.when(F.col("common"), F.col("n")).otherwise(0)).alias("n_furniture"),
+                 F.collect_list(F.when(F.col("common"), F.col("line"))).alias("furniture")))
+
+
+def _depleted() -> Column:
+    """Whether too few words are left in a document's distinct lines without the furniture."""
+    return (F.col("n_line_words") - F.col("n_furniture")) * 100 < F.col("n_line_words") * LEFT_PERCENT
+
+
+def drop_furniture(docs: DataFrame, host: str = "source", limit: int = LINE_LIMIT) -> DataFrame:
+    """docs with the lines that more than limit documents of a host have taken out
+    of ``text``, and depleted: whether too little is left.
+
+    Null texts and rows without a doc_id stay as they are.
+    """
+    docs = docs.drop("depleted")
+    found = furniture_lines(docs, host, limit).select("doc_id", _depleted().alias("depleted"), F.col("furniture").alias("_furniture"))
+    left = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_furniture", _line_key(F.col(host), line)))
+    return (docs.join(found, "doc_id", "left")
+            .withColumn("text", F.when(F.size("_furniture") > 0, F.array_join(left, "\n")).otherwise(F.col("text")))
+            .select(*docs.columns, F.coalesce("depleted", F.lit(False)).alias("depleted")))
 
 
 def judge_documents(docs: DataFrame, host: str = "source", limit: int = LINE_LIMIT) -> DataFrame:
@@ -97,11 +123,10 @@ def judge_documents(docs: DataFrame, host: str = "source", limit: int = LINE_LIM
     Documents without a host count as one host. Rows without a doc_id are judged
     by their own text only.
     """
-    furniture = furniture_words(docs, host, limit)
+    furniture = furniture_lines(docs, host, limit).select("doc_id", "n_furniture", _depleted().alias("depleted"))
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEAT_PERCENT)
-    left = (F.col("n_line_words") - F.col("n_furniture")) * 100 >= F.col("n_line_words") * LEFT_PERCENT
     return (text_counts(docs).join(furniture, "doc_id", "left")
             .withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & F.coalesce(left, F.lit(True)))
+            .withColumn("kept", ~F.col("base_failed") & ~F.coalesce("depleted", F.lit(False)))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
                     F.coalesce("n_furniture", F.lit(0)).alias("n_furniture_words")))
