@@ -88,7 +88,7 @@ def furniture_lines(docs: DataFrame, host: str, limit: int = LINE_LIMIT) -> Data
     distinct = F.array_distinct(F.split(F.lower("text"), "\n"))
     lines = (docs.where("doc_id is not null").select("doc_id", F.col(host).alias("host"), F.explode(distinct).alias("line"))
              .select("doc_id", _line_key(F.col("host"), F.col("line")).alias("line"), F.size(_words(F.col("line"))).alias("n"))
-             .where("n > 0"))
+             .where("n > 0").groupBy("doc_id", "line").agg(F.sum("n").alias("n")))
     lines = stored(lines, "line-hashes")
     common = lines.groupBy("line").agg(F.count("*").alias("docs")).where(F.col("docs") > limit).select("line", F.lit(True).alias("common"))
     return (lines.join(common, "line", "left").groupBy("doc_id")
