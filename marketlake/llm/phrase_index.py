@@ -4,14 +4,14 @@ Ten consecutive words of a benchmark item that occur in a document make a hit.
 Of each such window only the rarest word is looked up: the index holds, for the
 rarest words, every document and position with the words around it. Laying an
 item over the document so that the rare word meets itself, and comparing the
-neighbours outwards, gives the whole shared passage. The lists of the rarest
-words also answer which documents have two of an item's rare words close
+neighbours outwards, gives the whole shared passage. The index also holds the two
+rarest words of every item; their lists answer which documents have both close
 together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from .tables import stored
 
@@ -51,8 +51,8 @@ def _term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def rare_places(items: DataFrame, counts: DataFrame) -> DataFrame:
-    """(item_no, item_id, words, at, term, n, rank): the places in each item whose word
-    is the rarest of some window; rank 1 is the rarest word of the item."""
+    """(item_no, item_id, words, at, term, n): the places in each item whose word
+    is the rarest of some window."""
     places = (items.select("item_no", F.posexplode("words").alias("at", "term")).join(counts, "term"))
     lists = places.groupBy("item_no").agg(F.sort_array(F.collect_list(F.struct("at", "n"))).alias("places"))
     size = F.size("places")
@@ -61,8 +61,16 @@ def rare_places(items: DataFrame, counts: DataFrame) -> DataFrame:
         lambda start: F.array_min(F.transform(F.slice("places", start, WINDOW),
                                               lambda p: F.struct(p["n"].alias("n"), p["at"].alias("at"))))))
     return (lists.select("item_no", F.explode(chosen).alias("p")).join(items, "item_no")
-            .select("item_no", "item_id", "words", "p.at", F.get("words", F.col("p.at")).alias("term"), "p.n")
-            .withColumn("rank", F.dense_rank().over(Window.partitionBy("item_no").orderBy("n", "term"))))
+            .select("item_no", "item_id", "words", "p.at", F.get("words", F.col("p.at")).alias("term"), "p.n"))
+
+
+def rare_pairs(items: DataFrame, counts: DataFrame) -> DataFrame:
+    """(item_no, item_id, rank, term, n): the two rarest words, ranks 0 and 1, of
+    every item with two different words or more."""
+    terms = items.select("item_no", "item_id", F.explode(F.array_distinct("words")).alias("term")).join(counts, "term")
+    rarest = terms.groupBy("item_no", "item_id").agg(F.slice(F.sort_array(F.collect_list(F.struct("n", "term"))), 1, 2).alias("rarest"))
+    return (rarest.where(F.size("rarest") == 2).select("item_no", "item_id", F.posexplode("rarest").alias("rank", "word"))
+            .select("item_no", "item_id", "rank", "word.term", "word.n"))
 
 
 def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -99,16 +107,14 @@ def phrase_matches(index: DataFrame, places: DataFrame) -> DataFrame:
             .select("doc_id", "item_id", (F.col("at") - F.col("left")).alias("first"), (F.col("at") + F.col("right")).alias("last")))
 
 
-def proximity_matches(index: DataFrame, places: DataFrame) -> DataFrame:
+def proximity_matches(index: DataFrame, pairs: DataFrame) -> DataFrame:
     """(doc_id, item_id): documents in which the two rarest words of an item
     stand at most NEAR words apart, in any order."""
-    rare = places.where("rank <= 2").select("item_no", "item_id", "rank", "term").distinct()
-    both = rare.groupBy("item_no").agg(F.count("*").alias("k")).where("k = 2").select("item_no")
-    found = index.select("term", "doc_id", "at").join(rare.join(both, "item_no"), "term")
+    found = index.select("term", "doc_id", "at").join(pairs, "term")
     # Equal or neighbouring stretches of NEAR words: an equality join on the stretch.
-    first = found.where("rank = 1").select("doc_id", "item_no", "item_id", F.col("at").alias("a"),
+    first = found.where("rank = 0").select("doc_id", "item_no", "item_id", F.col("at").alias("a"),
                                            F.explode(F.array(*[F.floor(F.col("at") / NEAR) + d for d in (-1, 0, 1)])).alias("stretch"))
-    second = found.where("rank = 2").select("doc_id", "item_no", F.col("at").alias("b"), F.floor(F.col("at") / NEAR).alias("stretch"))
+    second = found.where("rank = 1").select("doc_id", "item_no", F.col("at").alias("b"), F.floor(F.col("at") / NEAR).alias("stretch"))
     return (first.join(second, ["doc_id", "item_no", "stretch"]).where(F.abs(F.col("a") - F.col("b")) <= NEAR)
             .select("doc_id", "item_id").distinct())
 
@@ -132,8 +138,13 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     items = stored(_item_words(items), "items")
     vocabulary = items.select(F.explode("words").alias("term")).distinct()
-    places = stored(rare_places(items, _term_counts(docs, vocabulary)), "rare-places")
-    terms = places.where("n > 0").select("term").distinct()
+    counts = stored(_term_counts(docs, vocabulary), "term-counts")
+    places = stored(rare_places(items, counts), "rare-places")
+    # A word that no document has rules out its whole pair.
+    pairs = rare_pairs(items, counts)
+    absent = pairs.where("n = 0").select("item_no").distinct()
+    pairs = stored(pairs.join(absent, "item_no", "left_anti"), "rare-pairs")
+    terms = places.where("n > 0").select("term").union(pairs.select("term")).distinct()
     passes = -(-terms.count() // TERMS_PER_PASS)
     index = build_index(docs, terms.where("false"))
     for k in range(passes):
@@ -144,7 +155,7 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     hits = (phrase_matches(index, places).distinct().groupBy("doc_id")
             .agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans"),
                  F.sort_array(F.collect_set("item_id")).alias("item_ids")))
-    near = proximity_matches(index, places).groupBy("doc_id").agg(F.count("*").alias("n_near"))
+    near = proximity_matches(index, pairs).groupBy("doc_id").agg(F.count("*").alias("n_near"))
     counted = docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(_ANY_CASE_WORDS)), F.lit(0)).cast("long").alias("n_words"))
     return (counted.join(hits, "doc_id", "left").join(near, "doc_id", "left")
             .select("doc_id", "n_words", F.coalesce(_covered(F.col("spans")), F.lit(0)).cast("long").alias("n_hit"),
