@@ -29,7 +29,7 @@ from .prefix_bpe import ChunkCache, PrefixEncoder
 CHUNKS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
-def _file_alphabet() -> dict[str, str]:
+def file_alphabet() -> dict[str, str]:
     """Vocabulary files write each byte as a printable character: printable
     Latin-1 bytes as themselves, the others as characters from 256 on."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -37,7 +37,7 @@ def _file_alphabet() -> dict[str, str]:
     return {chr(b): chr(b) for b in plain} | {chr(256 + i): chr(b) for i, b in enumerate(other)}
 
 
-def _recent_letters() -> frozenset[str]:
+def recent_letters() -> frozenset[str]:
     """Letters and digits younger than Unicode 3.2: libraries of different age
     disagree on whether these are letters."""
     known = unicodedata.ucd_3_2_0.category
@@ -51,7 +51,7 @@ class ByteBpe:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        as_byte = _file_alphabet()
+        as_byte = file_alphabet()
         self._ids = {"".join(as_byte[c] for c in token): i for token, i in spec["model"]["vocab"].items()
                      if all(c in as_byte for c in token)}
         merges = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
@@ -62,7 +62,7 @@ class ByteBpe:
         self._bytes |= {i: t.encode() for t, i in self._special.items()}
         self._special_at = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")") if self._special else None
         self._borders = Tokenizer.from_file(path).pre_tokenizer
-        self._recent = _recent_letters()
+        self._recent = recent_letters()
         self._cache = ChunkCache(self._chunk_ids)
 
     def _chunk_ids(self, chunk: str) -> tuple[int, ...]:

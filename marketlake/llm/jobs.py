@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from . import (byte_bpe, fuzzy_lines, id_files, license_rules, line_frequency, near_duplicates, page_text, phrase_index,
-               token_counts, toxic_passages)
+from . import (byte_bpe, fuzzy_lines, id_files, license_rules, line_frequency, near_duplicates, page_text,
+               parity_sketches, phrase_index, token_alignment, token_counts, toxic_passages)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +68,13 @@ def document_encoding(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of each document and the verdict of the quality rules."""
     return line_frequency.judge_documents(_table(spark, folder, "documents"))
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers cover each document."""
+    return token_alignment.align_tokens(_table(spark, folder, "documents"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their four-word shingles."""
+    return parity_sketches.similar_groups(_table(spark, folder, "documents"))

@@ -36,44 +36,95 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges.select("b", "b").distinct())
 
 
-def link_buckets(members: DataFrame, sketches: DataFrame, close: Callable[[Column, Column, Column | None], Column],
-                 confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """(id, component) of the items that confirmed links connect.
-
-    members: (bucket, id), one row each, only buckets of two items or more.
-    sketches: (id, sketch) of these items. close: whether two sketches may belong
-    to linked items; given a bucket, it may say no in all but one of the buckets
-    that the two share. confirm: takes pairs (a, b) and returns those that are linked.
-
-    All pairs of a bucket whose sketches are close count as candidates, but few
-    need a test. First each item is tested against the hub of its bucket, the item
-    that shares most buckets with others; in a group of edited copies that is the
-    original or what comes nearest to it. Only where a bucket then still holds
-    several components are pairs across these tested, so a large group of near
-    copies costs about one test for each item and no link between two components
-    is missed.
+def different_bits(a: Column, b: Column, bits: int) -> Column:
+    """In how many bits two sketches, arrays of long, differ."""
+    counts = [F.bit_count(F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))) for k in range(bits // 64)]
+    return sum(counts[1:], counts[0])
+
+
+def _rarest_items(sets: DataFrame, percent: int) -> DataFrame:
+    """(bucket, id): the rarest items of each set, enough that two sets which
+    share percent % of their union have one of them in common.
+
+    Sets that are that similar differ in so few items that the rarest ones, in
+    one order for all sets, can't all be missing from the other. Items that one
+    set alone has come first in this order and lead to nobody.
+    """
+    items = sets.select("id", F.size("items").alias("size"), F.explode("items").alias("bucket"))
+    counts = items.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = items.join(counts, "bucket").groupBy("id", "size").agg(F.sort_array(F.collect_list(F.struct("n", "bucket"))).alias("shared"))
+    needed = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
+    taken = F.greatest(needed - (F.col("size") - F.size("shared")), F.lit(0)).cast("int")
+    return shared.select(F.explode(F.slice("shared.bucket", F.lit(1), taken)).alias("bucket"), "id")
+
+
+def link_buckets(members: DataFrame, sets: DataFrame, close: Callable[[Column, Column], Column],
+                 percent: int) -> DataFrame:
+    """(id, component) of the sets that are linked: those that share at least
+    percent % of their union with each other, directly or through others.
+
+    members: (bucket, id), one row each, only buckets of two sets or more; linked
+    sets share one. sets: (id, items, sketch) of these sets, with distinct items.
+    close: whether two sketches may belong to linked sets.
+
+    Few pairs of a bucket need a test. First each set is tested against one hub,
+    a set that shares many buckets with others; in a group of edited copies that
+    is the original or what comes nearest to it. Only sets that then still share
+    a bucket with another component are compared further, by their rarest items:
+    copies that differ by their own edits seldom have these in common. So the
+    pairs grow with a group of near copies, not with its square, and no link
+    between two components is missed.
     """
+    of_a, of_b = (sets.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
+    items_a, items_b = (sets.select(F.col("id").alias(x), F.col("items").alias(f"items_{x}")) for x in "ab")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        common = F.size(F.array_intersect("items_a", "items_b"))
+        return stored(pairs.join(items_b, "b").join(items_a, "a")
+                      .select("a", "b", common.alias("both"), (F.size("items_a") + F.size("items_b")).alias("sum"))
+                      .where(F.col("both") * 100 >= (F.col("sum") - F.col("both")) * percent).select("a", "b"), "links")
+
+    near = close(F.col("sketch_a"), F.col("sketch_b"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n"))
     weights = members.join(sizes, "bucket").groupBy("id").agg(F.sum("n").alias("weight"))
-    items = members.join(weights, "id")
-    hubs = items.groupBy("bucket").agg(F.max(F.struct("weight", "id")).alias("hub")).select("bucket", F.col("hub.id").alias("hub"))
-    first = (members.join(hubs, "bucket").where("id <> hub")
-             .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
-    of_a, of_b = (sketches.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
-    first = stored(first.join(of_a, "a").join(of_b, "b").where(close(F.col("sketch_a"), F.col("sketch_b"), None)).select("a", "b"),
-                   "hub-pairs")
-    links = stored(confirm(first), "links")
+    hubs = (members.join(weights, "id").groupBy("bucket").agg(F.max(F.struct("weight", "id")).alias("hub"))
+            .select("bucket", F.col("hub.id").alias("hub")))
+    choice = (members.join(hubs, "bucket").where("id <> hub").groupBy("id", "hub").agg(F.count("*").alias("n"))
+              .groupBy("id").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub")))
+    first = choice.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+    first = stored(first.join(of_a, "a").join(of_b, "b").where(near).select("a", "b"), "hub-pairs")
+    links = linked(first)
     groups = connected_components(links)
 
     known = members.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("part"))
+    split = known.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("bucket")
+    open_ids = known.join(split, "bucket").select("id", "part").distinct()
+    open_sets = stored(sets.join(open_ids, "id"), "open-sets")
+
+    known = stored(_rarest_items(open_sets, percent).join(open_sets.select("id", "part", "sketch"), "id"), "rarest-items")
     parts = known.groupBy("bucket", "part").agg(F.count("*").alias("n"))
     main = (parts.groupBy("bucket").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("k"))
             .where("k > 1").select("bucket", "main"))
-    split = stored(known.join(main, "bucket"), "split-buckets")
-    a = split.where("part <> main").select("bucket", F.col("id").alias("a"), F.col("part").alias("part_a")).join(of_a, "a")
-    b = split.select("bucket", F.col("id").alias("b"), F.col("part").alias("part_b"), "main").join(of_b, "b")
+    split = known.join(main, "bucket")
+    a = split.where("part <> main").select("bucket", F.col("id").alias("a"), F.col("part").alias("part_a"), F.col("sketch").alias("sketch_a"))
+    b = split.select("bucket", F.col("id").alias("b"), F.col("part").alias("part_b"), F.col("sketch").alias("sketch_b"), "main")
     new = (F.col("part_a") != F.col("part_b")) & ((F.col("part_b") == F.col("main")) | (F.col("a") < F.col("b")))
-    across = stored(a.join(b, "bucket").where(new & close(F.col("sketch_a"), F.col("sketch_b"), F.col("bucket")))
+    across = stored(a.join(b, "bucket").where(new & near)
                     .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
                     .join(first, ["a", "b"], "left_anti"), "cross-pairs")
-    return connected_components(links.union(stored(confirm(across), "links").select("a", "b")))
+    return connected_components(links.union(linked(across)))
+
+
+def named_groups(signed: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and component_id, the smallest doc_id of its group, for
+    every row of signed (doc_id, n_shingles, set_id).
+
+    sets: (set_id, doc_id) with the smallest doc_id of each distinct set. groups:
+    (id, component) of linked sets. A row without a set stands alone.
+    """
+    named = sets.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").select(
+        "set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
+    names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    by_set = named.join(names, "component").select("set_id", "component_id")
+    return (signed.join(by_set, "set_id", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))

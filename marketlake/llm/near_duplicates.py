@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from marketlake.session import ship_package
 
-from .linking import link_buckets
+from .linking import different_bits, link_buckets, named_groups
 from .tables import stored
 
 SHINGLE_WORDS = 5
@@ -38,15 +38,15 @@ _SKETCH_FACTORS = _RANDOM.integers(0, 2**63, (SKETCH_BITS, 1), dtype=np.uint64)
 _PLACES = _RANDOM.integers(0, 2**63, max(SHINGLE_WORDS, GROUP_VALUES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     """Spreads every input bit over the 64 output bits."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     x = (x ^ (x >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
     return x ^ (x >> np.uint64(32))
 
 
-def shingles(text: str | None) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct five-word shingles of a text.
+def shingles(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
+    """Sorted 64-bit hashes of the distinct shingles of width words of a text.
 
     Words are split at ASCII white space and A-Z are lower-cased. A text with
     fewer words is one shingle; without words there is none.
@@ -55,23 +55,23 @@ def shingles(text: str | None) -> np.ndarray:
     if not words:
         return np.empty(0, np.uint64)
     hashes = pd.util.hash_array(np.array(words, dtype=object), categorize=False)
-    width = min(SHINGLE_WORDS, len(words))
+    width = min(width, len(words))
     n = len(words) - width + 1
     total = np.full(n, width, np.uint64)
     for k in range(width):
-        total += _mixed(hashes[k:k + n] + np.uint64(k)) * _PLACES[k]
-    return np.unique(_mixed(total))
+        total += mixed(hashes[k:k + n] + np.uint64(k)) * _PLACES[k]
+    return np.unique(mixed(total))
 
 
-def _set_id(items: np.ndarray) -> int:
+def set_id(items: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(items.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
 def minhash_groups(items: np.ndarray) -> np.ndarray:
     """One hash for each MinHash group of a non-empty set."""
     least = _least(items, _FACTORS) + _OFFSETS[:, 0]
-    grouped = _mixed(least.reshape(-1, GROUP_VALUES)) * _PLACES[:GROUP_VALUES]
-    return _mixed(grouped.sum(axis=1, dtype=np.uint64))
+    grouped = mixed(least.reshape(-1, GROUP_VALUES)) * _PLACES[:GROUP_VALUES]
+    return mixed(grouped.sum(axis=1, dtype=np.uint64))
 
 
 def _least(items: np.ndarray, factors: np.ndarray) -> np.ndarray:
@@ -84,25 +84,12 @@ def _least(items: np.ndarray, factors: np.ndarray) -> np.ndarray:
 
 def sketch(items: np.ndarray) -> np.ndarray:
     """One bit of each of SKETCH_BITS further MinHash values, 64 to a number."""
-    return np.packbits((_mixed(_least(items, _SKETCH_FACTORS)) & np.uint64(1)).astype(np.uint8)).view(np.int64)
-
-
-def _close(a: Column, b: Column, bucket: Column | None) -> Column:
-    """Whether two sketches differ in no more bits than linked documents may, and
-    bucket is the first that the two documents share."""
-    bits = [F.bit_count(F.get(a["bits"], F.lit(k)).bitwiseXOR(F.get(b["bits"], F.lit(k)))) for k in range(SKETCH_BITS // 64)]
-    near = sum(bits[1:], bits[0]) <= MAX_DIFFERENT
-    if bucket is None:
-        return near
-    shared = []
-    for start in (0, GROUPS):
-        place, value = F.lit(None).cast("int"), F.lit(None).cast("long")
-        for k in reversed(range(GROUPS)):
-            mine = F.get(a["groups"], F.lit(start + k))
-            same = mine == F.get(b["groups"], F.lit(start + k))
-            place, value = F.when(same, F.lit(k)).otherwise(place), F.when(same, mine).otherwise(value)
-        shared += [place, value]
-    return near & (F.xxhash64(*shared) == bucket)
+    return np.packbits((mixed(_least(items, _SKETCH_FACTORS)) & np.uint64(1)).astype(np.uint8)).view(np.int64)
+
+
+def _close(a: Column, b: Column) -> Column:
+    """Whether two sketches differ in no more bits than those of linked documents may."""
+    return different_bits(a, b, SKETCH_BITS) <= MAX_DIFFERENT
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
@@ -117,7 +104,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
             for text in texts:
                 items = shingles(text)
                 if len(items):
-                    rows.append((len(items), _set_id(items), minhash_groups(items).view(np.int64)))
+                    rows.append((len(items), set_id(items), minhash_groups(items).view(np.int64)))
                 else:
                     rows.append((0, None, None))
             yield pd.DataFrame({"n_shingles": [r[0] for r in rows],
@@ -137,7 +124,7 @@ def _full_sets(docs: DataFrame) -> DataFrame:
     def full_set(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             sets = [shingles(text) for text in texts]
-            yield pd.DataFrame({"id": [_set_id(items) for items in sets], "items": [items.view(np.int64) for items in sets],
+            yield pd.DataFrame({"id": [set_id(items) for items in sets], "items": [items.view(np.int64) for items in sets],
                                 "bits": [sketch(items) for items in sets]})
 
     return docs.select(full_set("text").alias("s")).select("s.*").dropDuplicates(["id"])
@@ -176,20 +163,6 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     full = stored(_full_sets(docs.join(candidates, "doc_id", "left_semi")), "full-sets")
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        a = full.select(F.col("id").alias("a"), F.col("items").alias("items_a"))
-        b = full.select(F.col("id").alias("b"), F.col("items").alias("items_b"))
-        common = F.size(F.array_intersect("items_a", "items_b"))
-        return (pairs.join(b, "b").join(a, "a")
-                .select("a", "b", common.alias("both"), (F.size("items_a") + F.size("items_b")).alias("sum"))
-                .where(F.col("both") * 100 >= (F.col("sum") - F.col("both")) * percent).select("a", "b"))
-
-    sketches = (full.select("id", "bits").join(sets.select(F.col("set_id").alias("id"), "groups"), "id")
-                .select("id", F.struct("bits", "groups").alias("sketch")))
-    groups = link_buckets(members, stored(sketches, "sketches"), _close, confirm).select(F.col("id").alias("set_id"), "component")
-    named = sets.join(groups, "set_id", "left").select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
-    names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    by_set = named.join(names, "component").select("set_id", "component_id")
-    return (signed.join(by_set, "set_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    groups = link_buckets(members, full.withColumnRenamed("bits", "sketch"), _close, percent)
+    return (named_groups(signed, sets, groups)
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
