@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from sentencepiece import SentencePieceProcessor
@@ -29,8 +30,8 @@ from .byte_bpe import CHUNKS, file_alphabet, recent_letters, vocabulary_path
 from .tables import stored
 from .token_counts import SPACE, model_path
 
-#: Bytes of text that a task aligns at once; a longer text is aligned alone.
-SLICE_BYTES = 2_000_000
+#: Characters of text that a task aligns at once; a longer text is aligned alone.
+SLICE_CHARS = 400_000
 #: Pairs whose counts every task holds (16 MB); the counts of rarer ones are joined.
 HELD_PAIRS = 1_000_000
 _B_RANGE = 1 << 32
@@ -141,10 +142,10 @@ def _list_column(offsets: np.ndarray, values: np.ndarray, kind: pa.DataType) ->
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of the batches in slices of about SLICE_BYTES of text."""
+    """The rows of the batches in slices of about SLICE_CHARS of text."""
     for batch in batches:
-        sizes = np.array([len(text or "") for text in batch["text"].to_pylist()], dtype=np.int64)
-        part = sizes.cumsum() // SLICE_BYTES
+        sizes = pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy()
+        part = sizes.cumsum(dtype=np.int64) // SLICE_CHARS
         borders = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
         for start, end in zip(borders, borders[1:]):
             if end > start:
