@@ -63,8 +63,7 @@ def link_buckets(members: DataFrame, sets: DataFrame, close: Callable[[Column, C
     """(id, component) of the sets that are linked: those that share at least
     percent % of their union with each other, directly or through others.
 
-    members: (bucket, id), one row each, only buckets of two sets or more; linked
-    sets share one. sets: (id, items, sketch) of these sets, with distinct items.
+    members: (bucket, id), one row each; linked sets share a bucket. sets: (id, items, sketch) of these sets, with distinct items.
     close: whether two sketches may belong to linked sets.
 
     Few pairs of a bucket need a test. First each set is tested against one hub,

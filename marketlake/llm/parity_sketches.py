@@ -89,17 +89,21 @@ def _close(percent: int) -> Callable[[Column, Column], Column]:
 
 
 def _signatures(docs: DataFrame, percent: int) -> DataFrame:
-    """doc_id, n_shingles, set_id (equal for equal sets) and join keys."""
+    """doc_id, n_shingles, set_id (equal for equal sets), and join keys on the
+    first row of each set in a task."""
     result = StructType([StructField("n_shingles", LongType()), StructField("set_id", LongType()),
                          StructField("keys", ArrayType(LongType()))])
 
     @F.pandas_udf(result)
     def signature(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        seen = set()
         for texts in batches:
             rows = []
             for text in texts:
                 items = shingles(text, SHINGLE_WORDS)
-                rows.append((len(items), set_id(items), join_keys(items, percent).view(np.int64)) if len(items) else (0, None, None))
+                name = set_id(items) if len(items) else None
+                rows.append((len(items), name, None if name in seen or name is None else join_keys(items, percent).view(np.int64)))
+                seen.add(name)
             yield pd.DataFrame({"n_shingles": [r[0] for r in rows], "set_id": pd.array([r[1] for r in rows], dtype="Int64"),
                                 "keys": [r[2] for r in rows]})
 
@@ -133,12 +137,11 @@ def similar_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(_signatures(docs, percent), "signatures")
-    sets = stored(signed.where("set_id is not null").groupBy("set_id")
-                  .agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys")), "sets")
+    sets = stored(signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "sets")
 
-    keys = sets.select(F.explode(F.array_distinct("keys")).alias("bucket"), F.col("set_id").alias("id"))
+    keys = signed.select(F.explode(F.array_distinct("keys")).alias("bucket"), F.col("set_id").alias("id"))
     shared = keys.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = stored(keys.join(shared, "bucket"), "members")
+    members = stored(keys.join(shared, "bucket").distinct(), "members")
 
     candidates = sets.join(members.select(F.col("id").alias("set_id")).distinct(), "set_id").select("doc_id")
     full = stored(_full_sets(docs.join(candidates, "doc_id", "left_semi")), "full-sets")
