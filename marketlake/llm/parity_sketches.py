@@ -36,31 +36,33 @@ def most_different(total: int, percent: int) -> int:
 
 
 @lru_cache(maxsize=10_000)
-def size_band(size: int, percent: int) -> tuple[int, int, int]:
-    """Number of the band that holds size, its largest size, and that of the next band.
+def size_bands(size: int, percent: int) -> list[tuple[int, int]]:
+    """The bands in which a set of this size meets others, each with its largest size.
 
-    Linked sets lie in the same band or in neighbouring ones.
+    They are the band that holds the size, and the next one if larger linked
+    sets can lie there. Every band reaches half as far again as it starts, or
+    further, so linked sets never lie more than one band apart.
     """
+    def end(start: int) -> int:
+        return max(start * 3 // 2, start * 100 // percent)
+
     band, start = 0, 1
-    while True:
-        after = start * 100 // percent + 1
-        if size < after:
-            return band, after - 1, after * 100 // percent
-        band, start = band + 1, after
+    while size > end(start):
+        band, start = band + 1, end(start) + 1
+    after = end(start) + 1
+    return [(band, after - 1)] + ([(band + 1, end(after))] if size * 100 // percent >= after else [])
 
 
 def join_keys(items: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a non-empty set of sorted hashes; two different sets that share
     percent % of their union have at least one in common.
 
-    A set has keys for its own band and for the next one, where it meets larger
-    sets. An empty segment is no key, as it would bring all sets together that
+    A set has keys for each band in which it meets others. An empty segment is no key, as it would bring all sets together that
     have it. Spare segments make up for a few empty ones. A set with more of them
     also has its smallest hashes as keys, enough to share one with any linked set.
     """
-    band, *largest = size_band(len(items), percent)
     keys = []
-    for level, most in enumerate(largest, band):
+    for band, most in size_bands(len(items), percent):
         different = most_different(2 * most, percent)
         if not different:
             continue  # only equal sets are linked
@@ -68,7 +70,7 @@ def join_keys(items: np.ndarray, percent: int) -> np.ndarray:
         segments = different + 1 + spare
         place = (items >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)
         starts = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
-        seed = mixed(np.uint64([level + 1]))
+        seed = mixed(np.uint64([band + 1]))
         keys.append(mixed(np.bitwise_xor.reduceat(items, starts) + mixed(place[starts] + seed)))
         if segments - len(starts) > spare:
             keys.append(mixed(items[:len(items) + 1 + -len(items) * percent // 100] ^ seed))
