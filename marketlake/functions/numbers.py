@@ -43,7 +43,7 @@ def number(c) -> Column:
 def text_number(c) -> Column:
     """Text with comma grouping to double; blank or unreadable gives NULL."""
     cleaned = F.trim(F.regexp_replace(_col(c), ",", ""))
-    return F.when(cleaned != "", cleaned.try_cast("double"))
+    return F.when(cleaned != "", number(cleaned))
 
 
 def text_integer(c) -> Column:

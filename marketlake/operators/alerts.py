@@ -14,6 +14,7 @@ VOLATILITY_HEADER = "- 지난 1시간동안 10%이상 변동 -"
 MOVERS_LABEL = "5분전 대비"
 VOLATILITY_RULE = "volatility_1h"
 MOVERS_RULE = "movers_5m"
+FEED_RULE = "volatility_feed"
 
 
 def pct1(c: Column) -> Column:
@@ -51,6 +52,22 @@ def outbox_rows(digests: DataFrame, rule: str) -> DataFrame:
     return digests.select(F.lit(rule).alias("rule"), "log_dt", "text", payload.alias("payload"))
 
 
+def volatility_messages(candles: DataFrame, image_url: str = "", link_url: str = "", threshold: float = 0.1) -> DataFrame:
+    """One feed message per hour that has a candle, also where no market was volatile.
+
+    The payload is a feed object whose title and description are those of the
+    row; one address serves as link on the web and on phones.
+    """
+    line = F.concat(F.col("market"), F.lit(") "), pct1(F.col("range")), F.lit("%, "), pct1(F.col("diff")), F.lit("%"))
+    lines = volatility_hits(candles, threshold).select("log_dt", "market", line.alias("line"))
+    quiet = candles.select("log_dt").distinct().join(digest(lines, "log_dt", None, "hits"), "log_dt", "left")
+    rows = quiet.select("log_dt", F.lit(VOLATILITY_HEADER).alias("title"), F.coalesce("text", F.lit("")).alias("description"),
+                        F.coalesce("hits", F.lit(0)).cast("long").alias("hits"))
+    link = F.struct(F.lit(link_url).alias("web_url"), F.lit(link_url).alias("mobile_web_url"))
+    content = F.struct("title", "description", F.lit(image_url).alias("image_url"), link.alias("link"))
+    return rows.withColumn("payload", F.to_json(F.struct(F.lit("feed").alias("object_type"), content.alias("content"))))
+
+
 def price_moves(snapshots: DataFrame, lag_seconds: int = 300) -> DataFrame:
     """Price now against ``lag_seconds`` earlier per market (both non-null)."""
     now = snapshots.where(F.col("price").isNotNull()).select("market", "log_dt", F.col("price").alias("now_price"))

@@ -119,6 +119,15 @@ def volatility_alert(spark: SparkSession, root: str, hour=None, outbox: str | No
     return insert_ignore_table(spark, rows, ["rule", "log_dt"], target=outbox, name="alert_outbox")
 
 
+def volatility_feed(spark: SparkSession, root: str, outbox: str | None = None, image_url: str = "", link_url: str = "") -> DataFrame:
+    """One feed message per hour of perpetual candles, stored in the alert outbox
+    unless that holds the hour already. Returns all messages of the outbox."""
+    rows = al.volatility_messages(stored_candles(spark, root, "perp_a", "1h"), image_url, link_url)
+    rows = rows.withColumn("rule", F.lit(al.FEED_RULE))
+    return insert_ignore_table(spark, rows, ["rule", "log_dt"], target=outbox, name="feed_outbox").select(
+        "log_dt", "title", "description", "hits", "payload")
+
+
 def newest_rows(spark: SparkSession, root: str, n: int = 10000) -> DataFrame:
     """The newest N candle rows by time, as stored (top-k, not a sample)."""
     return read_table(spark, root, "candles").orderBy(F.col("log_dt").desc()).limit(n)

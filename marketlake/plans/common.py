@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from marketlake.operators.candles import dedup_candles, series
 from marketlake.sources.tables import read_table
@@ -18,10 +21,20 @@ def stored_candles(spark: SparkSession, root: str, venue=None, grain=None) -> Da
     return dedup_candles(series(read_table(spark, root, "candles"), venue, grain))
 
 
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
 def scalar(df: DataFrame, expr):
-    """The single value of a one-row aggregate (a bound, never a table)."""
-    row = df.agg(expr.alias("v")).first()
-    return None if row is None else row["v"]
+    """The single value of a one-row aggregate (a bound, never a table).
+
+    Times come in UTC: Spark would hand them over in the local time of the
+    driver, where an hour occurs twice when clocks go back.
+    """
+    value = df.agg(expr.alias("v"))
+    if not isinstance(value.schema["v"].dataType, TimestampType):
+        return value.first()["v"]
+    micros = value.select(F.unix_micros("v").alias("v")).first()["v"]
+    return None if micros is None else _EPOCH + dt.timedelta(microseconds=micros)
 
 
 def latest_time(df: DataFrame, col: str = "log_dt"):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.jsontext import is_json
-from marketlake.functions.numbers import exact_mean, ratio
+from marketlake.functions.numbers import exact_mean, number, ratio
 from marketlake.functions.timecols import poll_bucket
 from marketlake.operators import alerts as al
 from marketlake.operators import analytics as an
@@ -47,10 +47,22 @@ def poll_prices(polls: DataFrame) -> DataFrame:
     el = polls.select(F.col("response_id").alias("poll_id"),
                       F.posexplode(F.from_json("body", SPOT_TICKER_BODY)).alias("pos", "e"))
     el = el.select("poll_id", "pos", F.col("e.market").alias("market"),
-                   F.col("e.trade_price").try_cast("double").alias("price")).where(F.col("market").isNotNull())
+                   number("e.trade_price").alias("price")).where(F.col("market").isNotNull())
     return el.groupBy("poll_id", "market").agg(F.max_by("price", "pos").alias("price"))
 
 
+def with_foreign_price(rows: DataFrame, buckets: DataFrame, responses: DataFrame, last) -> DataFrame:
+    """Adds price_foreign to rows of (log_dt, gecko_id): that of the last usable
+    foreign poll at or before the bucket. buckets holds each log_dt of the rows
+    once; last is the newest of them."""
+    polls = usable_polls(responses, "spot_a", "simple/price").where(F.col("log_dt") <= F.lit(last).cast("timestamp"))
+    asof = sn.asof_latest(buckets, ["log_dt"], "log_dt", polls, "log_dt", ["fetched_at", "response_id"], "response_id")
+    prices = dec.foreign_prices(dec.foreign_price_polls(responses)).select(
+        F.col("response_id").alias("fp_id"), F.col("coin_id").alias("gecko_id"), F.col("price_krw").alias("price_foreign"))
+    return (rows.join(asof.select("log_dt", F.col("asof_value").alias("fp_id")), "log_dt", "left")
+            .join(prices, ["fp_id", "gecko_id"], "left"))
+
+
 def assemble_snapshots(markets: DataFrame, volumes: DataFrame, responses: DataFrame, lo=None, hi=None):
     """Snapshot rows of every listed market in every polled bucket.
 
@@ -71,19 +83,11 @@ def assemble_snapshots(markets: DataFrame, volumes: DataFrame, responses: DataFr
         return None
     grid = sn.time_grid(markets, first, last).join(chosen.select("log_dt", "poll_id"), "log_dt")
     prices = poll_prices(chosen.withColumnRenamed("poll_id", "response_id"))
-    fp_polls = usable_polls(responses, "spot_a", "simple/price").where(
-        F.col("log_dt") <= F.lit(last).cast("timestamp"))
-    asof = sn.asof_latest(chosen.select("log_dt"), ["log_dt"], "log_dt",
-                          fp_polls, "log_dt", ["fetched_at", "response_id"], "response_id")
-    asof = asof.select("log_dt", F.col("asof_value").alias("fp_id"))
-    fprices = dec.foreign_prices(dec.foreign_price_polls(responses)).select(
-        F.col("response_id").alias("fp_id"), F.col("coin_id").alias("gecko_id"), "price_krw")
     rows = (grid.join(volumes.select("market", "log_dt", "volume"), ["market", "log_dt"], "left")
-            .join(prices, ["poll_id", "market"], "left")
-            .join(asof, "log_dt", "left")
-            .join(fprices, ["fp_id", "gecko_id"], "left"))
+            .join(prices, ["poll_id", "market"], "left"))
+    rows = with_foreign_price(rows, chosen.select("log_dt"), responses, last)
     return sn.with_amount(rows).select(F.lit("spot_a").alias("venue"), "log_dt", "market", "price", "volume",
-                                       "amount", F.col("price_krw").alias("price_foreign"))
+                                       "amount", "price_foreign")
 
 
 def _snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -100,7 +104,7 @@ def snapshot_collection(spark: SparkSession, root: str, target: str | None = Non
     if rows is None:
         return read_table(spark, root, "market_snapshots").limit(0)
     responses = _responses(spark, root)
-    bad = rsp.quarantine(responses.where((F.col("venue") == "spot_a")
+    bad = rsp.load_quarantine(responses.where((F.col("venue") == "spot_a")
                                          & F.col("endpoint").isin("ticker", "simple/price")))
     insert_ignore(spark, f"{path}_quarantine", bad, ["response_id"])
     upsert(spark, path, rows.withColumn("date", F.to_date("log_dt")), ["venue", "market", "log_dt"], ["date"])
@@ -302,7 +306,7 @@ def spot_price_load(spark: SparkSession, root: str, target: str | None = None) -
             .join(poll_prices(chosen).withColumnRenamed("poll_id", "response_id"), ["response_id", "market"], "left"))
     out = rows.select(F.lit("spot_b").alias("venue"), "log_dt", "market", "price")
     path = target or f"{new_run_dir(spark, 'snapshots')}/spot_prices"
-    bad = rsp.quarantine(responses.where((F.col("venue") == "spot_b") & (F.col("endpoint") == "ticker")))
+    bad = rsp.load_quarantine(responses.where((F.col("venue") == "spot_b") & (F.col("endpoint") == "ticker")))
     insert_ignore(spark, f"{path}_quarantine", bad, ["response_id"])
     upsert(spark, path, out.withColumn("date", F.to_date("log_dt")), ["venue", "market", "log_dt"], ["date"])
     return spark.read.parquet(path).select("venue", "log_dt", "market", "price")
@@ -313,7 +317,7 @@ def futures_ticker_load(spark: SparkSession, root: str, target: str | None = Non
     responses = _responses(spark, root)
     rows = dec.futures_snapshots(dec.futures_ticker_elements(responses, require="code"))
     path = target or f"{new_run_dir(spark, 'futures')}/futures_snapshots"
-    bad = rsp.quarantine(responses.where((F.col("venue") == "perp_a") & (F.col("endpoint") == "tickers")))
+    bad = rsp.load_quarantine(responses.where((F.col("venue") == "perp_a") & (F.col("endpoint") == "tickers")))
     insert_ignore(spark, f"{path}_quarantine", bad, ["response_id"])
     upsert_columns(spark, path, rows.withColumn("date", F.to_date("log_dt")), ["venue", "market", "log_dt"],
                    ["price"], ["volume", "funding_rate"], ["date"])

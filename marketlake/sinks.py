@@ -49,6 +49,11 @@ def write_append(df: DataFrame, path: str, partition_by=()) -> None:
     _write(df, path, "append", list(partition_by))
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by) -> None:
+    """Writes rows in place of the partitions that they belong to; others stay."""
+    _write(df, path, "overwrite", list(partition_by))
+
+
 def write_replace(df: DataFrame, path: str, partition_by=()) -> None:
     """Replace the whole table."""
     if partition_by:

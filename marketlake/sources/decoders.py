@@ -264,5 +264,5 @@ def foreign_prices(polls: DataFrame) -> DataFrame:
     """One KRW price per good poll and coin id with a numeric krw value."""
     el = polls.where("good").select("response_id", "fetched_at", "log_dt", F.explode("_m").alias("coin_id", "px"))
     return (el.select("response_id", "fetched_at", "log_dt", "coin_id",
-                      F.col("px")["krw"].try_cast("double").alias("price_krw"))
+                      _num(F.col("px")["krw"]).alias("price_krw"))
             .where(F.col("price_krw").isNotNull()))

@@ -63,6 +63,27 @@ def quarantine(responses: DataFrame) -> DataFrame:
             .select("response_id", "venue", "endpoint", "status", "reason"))
 
 
+def misshapen(venue="venue", endpoint="endpoint", body="body") -> Column:
+    """Whether a JSON body is not what its endpoint gives: spot markets, tickers
+    and candles are arrays; the futures venue wraps them in ``data``; supply
+    documents hold ``market_data``; foreign prices are an object."""
+    endpoint, body = F.col(endpoint), F.col(body)
+    data, supply = F.get_json_object(body, "$.data"), F.get_json_object(body, "$.data.market_data")
+    fits = (F.when(endpoint == "coin/supply", supply.startswith("{")).when(endpoint == "coin/info", data.startswith("{"))
+            .when(endpoint == "simple/price", F.json_object_keys(body).isNotNull())
+            .when(F.col(venue) == "perp_a", data.startswith("["))
+            .otherwise(F.json_array_length(body).isNotNull()))
+    return ~F.coalesce(fits, F.lit(False))
+
+
+def load_quarantine(responses: DataFrame) -> DataFrame:
+    """As :func:`quarantine`, and bodies that their endpoint's decoder can't read (``wrong_shape``)."""
+    checked = with_reason(distinct_responses(responses))
+    reason = F.coalesce("reason", F.when(misshapen(), F.lit("wrong_shape")))
+    return (checked.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("response_id", "venue", "endpoint", "status", "reason"))
+
+
 def usable(responses: DataFrame) -> DataFrame:
     """Responses passing every check, unchanged."""
     return with_reason(responses).where(F.col("reason").isNull()).drop("reason")
