@@ -9,6 +9,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 from .tables import stored
 
 
+#: Buckets of up to so many sets are compared pair by pair.
+SMALL_BUCKET = 4
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for every id in links (a, b); component is the smallest
     id that can be reached.
@@ -68,9 +72,10 @@ def link_buckets(members: DataFrame, sets: DataFrame, close: Callable[[Column, C
 
     Few pairs of a bucket need a test. First each set is tested against one hub,
     a set that shares many buckets with others; in a group of edited copies that
-    is the original or what comes nearest to it. Only sets that then still share
-    a bucket with another component are compared further, by their rarest items:
-    copies that differ by their own edits seldom have these in common. So the
+    is the original or what comes nearest to it. Buckets that then still hold
+    several components are looked at again: small ones pair by pair, and the sets
+    of larger ones by their rarest items, which copies that differ by their own
+    edits seldom have in common. So the
     pairs grow with a group of near copies, not with its square, and no link
     between two components is missed.
     """
@@ -96,9 +101,15 @@ def link_buckets(members: DataFrame, sets: DataFrame, close: Callable[[Column, C
     groups = connected_components(links)
 
     known = members.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("part"))
-    split = known.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("bucket")
-    open_ids = known.join(split, "bucket").select("id", "part").distinct()
-    open_sets = stored(sets.join(open_ids, "id"), "open-sets")
+    split = (known.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n"))
+             .where("low < high").select("bucket", (F.col("n") <= SMALL_BUCKET).alias("small")))
+    known = stored(known.join(split, "bucket"), "split-buckets")
+    few = known.where("small")
+    few = (few.select("bucket", F.col("id").alias("a"), F.col("part").alias("part_a"))
+           .join(few.select("bucket", F.col("id").alias("b"), F.col("part").alias("part_b")), "bucket")
+           .where("a < b and part_a <> part_b").select("a", "b").distinct()
+           .join(of_a, "a").join(of_b, "b").where(near).select("a", "b"))
+    open_sets = stored(sets.join(known.where("not small").select("id", "part").distinct(), "id"), "open-sets")
 
     known = stored(_rarest_items(open_sets, percent).join(open_sets.select("id", "part", "sketch"), "id"), "rarest-items")
     parts = known.groupBy("bucket", "part").agg(F.count("*").alias("n"))
@@ -109,7 +120,7 @@ def link_buckets(members: DataFrame, sets: DataFrame, close: Callable[[Column, C
     b = split.select("bucket", F.col("id").alias("b"), F.col("part").alias("part_b"), F.col("sketch").alias("sketch_b"), "main")
     new = (F.col("part_a") != F.col("part_b")) & ((F.col("part_b") == F.col("main")) | (F.col("a") < F.col("b")))
     across = stored(a.join(b, "bucket").where(new & near)
-                    .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+                    .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).union(few).distinct()
                     .join(first, ["a", "b"], "left_anti"), "cross-pairs")
     return connected_components(links.union(linked(across)))
 
