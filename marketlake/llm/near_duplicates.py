@@ -10,7 +10,7 @@ are compared by their full sets.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,15 +26,12 @@ SHINGLE_WORDS = 5
 #: Groups in each of the two collections, and MinHash values in each group.
 #: Two documents of similarity 0.75 share a key with probability 0.997.
 GROUPS, GROUP_VALUES = 12, 3
-#: Bits of the sketch by which candidates are compared before their full sets
-#: are. Documents of similarity 0.75 differ in 128 bits on average, and in more
-#: than 171 once in twenty thousand.
-SKETCH_BITS, MAX_DIFFERENT = 1024, 171
+#: Bits of the sketch by which candidates are compared before their full sets are.
+SKETCH_BITS = 1024
 
 _RANDOM = np.random.Generator(np.random.PCG64(20240229))
 _FACTORS = _RANDOM.integers(0, 2**63, (2 * GROUPS * GROUP_VALUES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _OFFSETS = _RANDOM.integers(0, 2**63, (2 * GROUPS * GROUP_VALUES, 1), dtype=np.uint64)
-_SKETCH_FACTORS = _RANDOM.integers(0, 2**63, (SKETCH_BITS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACES = _RANDOM.integers(0, 2**63, max(SHINGLE_WORDS, GROUP_VALUES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -83,13 +80,17 @@ def _least(items: np.ndarray, factors: np.ndarray) -> np.ndarray:
 
 
 def sketch(items: np.ndarray) -> np.ndarray:
-    """One bit of each of SKETCH_BITS further MinHash values, 64 to a number."""
-    return np.packbits((mixed(_least(items, _SKETCH_FACTORS)) & np.uint64(1)).astype(np.uint8)).view(np.int64)
+    """SKETCH_BITS bits, 64 to a number; each item flips one. So two sketches
+    differ in no more bits than there are items in only one of the sets."""
+    flips = np.bincount((items % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
 
 
-def _close(a: Column, b: Column) -> Column:
-    """Whether two sketches differ in no more bits than those of linked documents may."""
-    return different_bits(a, b, SKETCH_BITS) <= MAX_DIFFERENT
+def close_sketches(percent: int) -> Callable[[Column, Column], Column]:
+    """A test of two sketches (bits, size): no if their sets can't share percent % of their union."""
+    def close(a: Column, b: Column) -> Column:
+        return different_bits(a["bits"], b["bits"], SKETCH_BITS) * (100 + percent) <= (a["size"] + b["size"]) * (100 - percent)
+    return close
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
@@ -163,6 +164,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     full = stored(_full_sets(docs.join(candidates, "doc_id", "left_semi")), "full-sets")
 
-    groups = link_buckets(members, full.withColumnRenamed("bits", "sketch"), _close, percent)
+    groups = link_buckets(members, full.select("id", "items", F.struct("bits", F.size("items").alias("size")).alias("sketch")),
+                          close_sketches(percent), percent)
     return (named_groups(signed, sets, groups)
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))

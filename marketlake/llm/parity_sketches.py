@@ -10,23 +10,21 @@ the size, so sets are compared within bands of sizes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from marketlake.session import ship_package
 
-from .linking import different_bits, link_buckets, named_groups
-from .near_duplicates import mixed, set_id, shingles
+from .linking import link_buckets, named_groups
+from .near_duplicates import close_sketches, mixed, set_id, shingles, sketch
 from .tables import stored
 
 SHINGLE_WORDS = 4
-#: Bits of the sketch that candidates are compared by; each item flips one.
-SKETCH_BITS = 1024
 
 
 def most_different(total: int, percent: int) -> int:
@@ -77,19 +75,6 @@ def join_keys(items: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
-def sketch(items: np.ndarray) -> np.ndarray:
-    """SKETCH_BITS bits, 64 to a number; each item flips one."""
-    flips = np.bincount((items % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
-    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
-
-
-def _close(percent: int) -> Callable[[Column, Column], Column]:
-    def close(a: Column, b: Column) -> Column:
-        """Whether the sketches differ in no more bits than linked sets of these sizes have different items."""
-        return different_bits(a["bits"], b["bits"], SKETCH_BITS) * (100 + percent) <= (a["size"] + b["size"]) * (100 - percent)
-    return close
-
-
 def _signatures(docs: DataFrame, percent: int) -> DataFrame:
     """doc_id, n_shingles, set_id (equal for equal sets), and join keys on the
     first row of each set in a task."""
@@ -147,5 +132,5 @@ def similar_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     candidates = sets.join(members.select(F.col("id").alias("set_id")).distinct(), "set_id").select("doc_id")
     full = stored(_full_sets(docs.join(candidates, "doc_id", "left_semi")), "full-sets")
-    groups = link_buckets(members, full, _close(percent), percent)
+    groups = link_buckets(members, full, close_sketches(percent), percent)
     return named_groups(signed, sets, groups)
