@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -80,9 +81,26 @@ LONG = "A sentence of the story that goes on for a good while, so that it counts
     "<div class='layout has-sidebar'><article><h1>Head</h1><p>Lead<p>{0}<p>{0}</article></div>",
     "<div class='post with-comments'><h1>Head</h1><p>Lead<p>{0}<p>{0}</div>",
     "<div id=search-page><article><h1>Head</h1><p>Lead<p>{0}<p>{0}</article></div>",
+    "<main><header><h1>Head</h1></header><p>Lead<p>{0}<p>{0}</main>",
+    "<article><h1>Head</h1><section id=related-work><p>Lead</section><section id=discussion><p>{0}<p>{0}</section></article>",
+    "<article><h2 id=search-engines>Head</h2><p>Lead<p>{0}<p>{0}</article>",
     "<form><main><h1>Head</h1><p>Lead<p>{0}<p>{0}</main></form>",
 ])
 def test_main_text_keeps_all_blocks_of_the_article(page):
     # Made up for the test.
     frame = "<body><nav><a href=/>Menu</a></nav>{}<div class=comments-area><article><p>A reader</article></div><footer>End</footer>"
     assert main_text(frame.format(page.format(LONG))) == "\n\n".join(["Head", "Lead", LONG.strip(), LONG.strip()])
+
+
+@pytest.mark.parametrize("name", ["reader-comments", "post-comments", "article-share", "main-nav", "site-footer", "ad_box"])
+def test_main_text_leaves_out_parts_named_as_furniture(name):
+    # Made up for the test.
+    assert main_text(f"<article><h1>Head</h1><p>{LONG}</p><div class='{name}'><p>{LONG}</div></article>") == f"Head\n\n{LONG.strip()}"
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<div class=ad>", "<nav>", "<section>x"])
+def test_unclosed_elements_take_time_in_proportion(tag):
+    # Made up for the test. With work for each pair of elements this would take over a minute.
+    start = time.process_time()
+    main_text(f"<p>{LONG}</p>" + tag * 20_000)
+    assert time.process_time() - start < 5
