@@ -47,13 +47,15 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, staged writes and job tables.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which
-    must be on shared storage. Only when the setting is absent (local runs and
-    tests) a private temporary folder is created and registered.
+    must be on shared storage; without the setting this is an error there. A
+    local run then gets a private temporary folder.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"Set {_CHECKPOINT_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="marketlake-")
         spark.conf.set(_CHECKPOINT_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
