@@ -96,7 +96,7 @@ def late_poll_snapshots(spark: SparkSession, frames_dir: str, polls_dir: str, re
             insert_ignore(sp, table, rows_out, ["market", "log_dt"], ["date"])
         rows.unpersist()
 
-    rejected = run_to_end(read_stream(spark, polls_dir, LANDED_POLLS, files_per_trigger=100).writeStream
+    rejected = run_to_end(read_stream(spark, polls_dir, LANDED_POLLS).writeStream
                           .option("checkpointLocation", f"{checkpoint}/quarantine").foreachBatch(reject), state_partitions, every=every)
     volumes = volumes_in_time(read_stream(spark, frames_dir, TRADE_FRAMES), late_seconds)
     late = (late_prices(polls, late_seconds, poll_delay).join(volumes, ["market", "w"], "left")
