@@ -6,10 +6,10 @@ such blocks meet. Pairs whose SimHashes differ in many bits are left out, and th
 edit distance of the texts decides about the rest. Of every connected group, the
 first line stays.
 
-Pairs grow with the lines, not with the square of a group: in each set of lines that
-share blocks, all are compared with one of them. Lines that this leaves apart meet
-once more if they have all words but one in common. So near copies that differ in
-several words can be missed where many unlike lines share half of their words.
+In each set of lines that share a block, all are first compared with one of them, which
+connects most copies. Those that this leaves apart are then compared pair by pair, so
+no link between lines that share a block is missed. Pairs grow with a group of near
+copies, but with the square of a set of unlike lines that share half of their words.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ SHORT_WORDS = 12
 #: Bits in which the hashes, and percent of characters in which the texts, may differ.
 #: One word in ten changes nine bits on average, and hardly ever more than twenty.
 MAX_BITS, MAX_EDIT_PERCENT = 24, 10
+#: So many lines of a set, at most, are compared with all others of it in one task.
+TILE_LINES = 2000
 #: A character of a script that is written without spaces, with its marks, is a word.
 _UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\p{M}*"
 
@@ -144,20 +146,46 @@ def _hub_pairs(members: DataFrame) -> DataFrame:
     return twos.union(more).distinct()
 
 
+def _may_link(a: str, b: str) -> Column:
+    """Whether the hashes and lengths of two lines allow a link; a and b end the names of their columns."""
+    hashes, lengths = ([F.col(f"{name}_{x}") for x in (a, b)] for name in ("simhash", "length"))
+    return ((F.bit_count(hashes[0].bitwiseXOR(hashes[1])) <= MAX_BITS)
+            & (F.abs(lengths[0] - lengths[1]) <= _allowed_edits(*lengths)))
+
+
+def _allowed_edits(length_a: Column | str, length_b: Column | str) -> Column:
+    return F.floor(F.greatest(length_a, length_b) * MAX_EDIT_PERCENT / 100).cast("int")
+
+
+def _pairs_across(members: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """(a, b): all lines that share a bucket but no component, and that may be linked.
+
+    The lines outside the largest component of a bucket meet all others of it. They
+    are dealt over tiles, so that no task compares a large bucket alone."""
+    known = members.where("n > 2").join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("part"))
+    parts = known.groupBy("bucket", "part").agg(F.count("*").alias("n"))
+    split = (parts.groupBy("bucket").agg(F.max_by("part", F.struct("n", "part")).alias("main"), (F.sum("n") - F.max("n")).alias("others"))
+             .where("others > 0").select("bucket", "main", F.ceil(F.col("others") / TILE_LINES).alias("tiles")))
+    known = stored(known.join(split, "bucket").join(texts.select("id", "simhash", "length"), "id"), "split-buckets")
+
+    def side(x: str) -> list[Column]:
+        return [F.col(name).alias(f"{name}_{x}") for name in ("id", "part", "simhash", "length")]
+
+    a = known.where("part <> main").select("bucket", F.pmod(F.xxhash64("id"), "tiles").alias("tile"), *side("a"))
+    b = known.select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("tile"), "main", *side("b"))
+    return (a.join(b, ["bucket", "tile"]).where("part_a <> part_b and (part_b = main or id_a < id_b)").where(_may_link("a", "b"))
+            .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
+
+
 def _linked_lines(members: DataFrame, texts: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(id, component) of the lines that confirmed links connect.
 
-    members: (bucket, id, n). texts: (id, words) of these lines. confirm: takes
+    members: (bucket, id, n). texts: (id, simhash, length) of these lines. confirm: takes
     pairs (a, b) and returns those that are linked.
     """
     links = stored(confirm(_hub_pairs(members)), "links")
-    groups = connected_components(links)
-    # Lines of buckets that still hold several components meet by all words but one.
-    known = members.where("n > 2").join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("part"))
-    split = known.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    apart = texts.join(known.join(split.select("bucket"), "bucket").select("id").distinct(), "id", "left_semi")
-    closer = _shared(apart.where(F.size("words") > SHORT_WORDS).select(F.explode(_all_but_one(F.col("words"))).alias("bucket"), "id"))
-    return connected_components(links.union(stored(confirm(_hub_pairs(closer)), "links")))
+    across = _pairs_across(members, texts, connected_components(links))
+    return connected_components(links.union(stored(confirm(across), "links")))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -178,11 +206,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     def confirm(pairs: DataFrame) -> DataFrame:
         a, b = (texts.select(F.col("id").alias(x), *(F.col(name).alias(f"{name}_{x}") for name in ("words", "length", "simhash")))
                 for x in "ab")
-        allowed = F.floor(F.greatest("length_a", "length_b") * MAX_EDIT_PERCENT / 100).cast("int")
-        near = (pairs.join(b, "b").join(a, "a").where(F.bit_count(F.col("simhash_a").bitwiseXOR(F.col("simhash_b"))) <= MAX_BITS)
-                .where(F.abs(F.col("length_a") - F.col("length_b")) <= allowed))
+        near = pairs.join(b, "b").join(a, "a").where(_may_link("a", "b"))
         # Taken out of an array of one, the parts are found once, not again in each expression that uses them.
-        parts = near.select("a", "b", allowed.alias("allowed"), F.explode(F.array(F.struct(
+        parts = near.select("a", "b", _allowed_edits("length_a", "length_b").alias("allowed"), F.explode(F.array(F.struct(
             *_differing_parts(F.col("words_a"), F.col("words_b"))))).alias("part"))
         distance = F.call_function("levenshtein", _text(F.col("part.col1")), _text(F.col("part.col2")), F.col("allowed"))
         return parts.where(distance >= 0).select("a", "b")  # -1 beyond allowed

@@ -320,6 +320,20 @@ def test_edited_lines_are_found_as_by_comparing_all(spark, edits):
     assert len(got) >= (0.99 if edits == 1 else 0.75) * len(near)
 
 
+def test_near_copies_among_unlike_lines_with_the_same_start(spark, monkeypatch):
+    """Made up for the test: lines of 20 random words that begin with the same ten, and copies of five of them with two letters changed."""
+    monkeypatch.setattr(fuzzy_lines, "TILE_LINES", 7)
+    rnd = random.Random(3)
+    start, *ends = [["".join(rnd.choices("abcdefghijklmnop", k=8)) for _ in range(10)] for _ in range(41)]
+    rows = [(k, " ".join(start + end)) for k, end in enumerate(ends)]
+    for k in range(0, 40, 8):
+        copy = [*start, *ends[k]]
+        copy[12], copy[17] = copy[12][:-1] + "x", copy[17][:-1] + "y"
+        rows.append((100 + k, " ".join(copy)))
+    got = fuzzy_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in got) == [100, 108, 116, 124, 132]
+
+
 def test_differing_parts_have_the_edit_distance_of_the_whole_lines(spark):
     """Made up for the test: lists of few words, so that starts, ends and repeats coincide in many ways; some in a script without spaces."""
     rnd = random.Random(5)
