@@ -17,6 +17,7 @@ from itertools import chain
 
 import pandas as pd
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 from tokenizers import Tokenizer
@@ -27,6 +28,8 @@ from .prefix_bpe import ChunkCache, PrefixEncoder
 
 #: Word borders of byte-level BPE: contractions, words, numbers, other signs, spaces.
 CHUNKS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: The compiled search for word borders gives up on some million spaces in a row.
+_LONG_SPACE = regex.compile(r"\s{100000}")
 
 
 def file_alphabet() -> dict[str, str]:
@@ -64,6 +67,7 @@ class ByteBpe:
         self._borders = Tokenizer.from_file(path).pre_tokenizer
         self._recent = recent_letters()
         self._cache = ChunkCache(self._chunk_ids)
+        self._compiled: tiktoken.Encoding | None = None
 
     def _chunk_ids(self, chunk: str) -> tuple[int, ...]:
         ids = self._ids
@@ -85,6 +89,16 @@ class ByteBpe:
                 ids.extend(chain.from_iterable(map(self._cache.__getitem__, self._chunks(part))))
         return ids
 
+    def encode_compiled(self, text: str) -> list[int]:
+        """As encode, several times as fast: by compiled code wherever that cuts texts alike."""
+        alike = text.isascii() or self._recent.isdisjoint(text)
+        if not alike or any(s in text for s in self._special) or len(text) > 100_000 and _LONG_SPACE.search(text):
+            return self.encode(text)
+        if self._compiled is None:
+            self._compiled = tiktoken.Encoding("bytes", pat_str=CHUNKS.pattern, special_tokens={},
+                                               mergeable_ranks={t.encode("latin-1"): i for t, i in self._ids.items()})
+        return self._compiled.encode_ordinary(text)
+
     def decode(self, ids) -> str:
         """The text of a sequence of ids; bytes that are no UTF-8 become U+FFFD."""
         return b"".join(map(self._bytes.__getitem__, ids)).decode("utf-8", "replace")

@@ -8,7 +8,6 @@ task leaves nothing behind, and any store that Spark reaches will do.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +21,7 @@ from . import byte_bpe, range_coder
 
 END_ID = 0
 #: A frame ends with the document that brings it to so many ids.
-FRAME_IDS = 2_000_000
+FRAME_IDS = 4_000_000
 
 _FRAMES = "file int, start long, n_ids long, doc_ids array<long>, doc_sizes array<long>, blocks binary"
 
@@ -49,7 +48,7 @@ def write_id_files(docs: DataFrame, target: str, vocabulary: str | None = None)
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
-                parts.append(np.array([*codec.encode(text or ""), END_ID], np.uint16))
+                parts.append(np.array([*codec.encode_compiled(text or ""), END_ID], np.uint16))
                 held += len(parts[-1])
                 if held >= FRAME_IDS:
                     yield frame()

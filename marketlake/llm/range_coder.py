@@ -1,11 +1,11 @@
 """Compression of token ids by context mixing and a range coder.
 
-Ids are cut into blocks that start with an empty model, so each block can be
-read alone and is checked by its CRC. Two predictions, from the last two ids and
-from the last one, are mixed by how well guesses of the same confidence did
-before; an id that neither predicts is coded in four steps of four bits by its
-frequency so far. NumPy codes many blocks side by side, one id of each at a time.
-All models use whole numbers, so every machine decodes alike.
+Ids are cut into blocks that start with an empty model, so each block needs only
+the table of frequencies at the start of the data, and is checked by its CRC. Two
+predictions, from the last two ids and from the last one, are mixed by how well
+guesses of the same confidence did before; an id that neither predicts is coded by
+its frequency among such ids. NumPy codes many blocks side by side, one id of each
+at a time. All models use whole numbers, so every machine decodes alike.
 """
 
 from __future__ import annotations
@@ -15,176 +15,198 @@ import zlib
 
 import numpy as np
 
-#: Counts grow by 4 with each id, so 8,192 ids keep them below 2**16.
-BLOCK_IDS = 8192
-_HEADER = struct.Struct("<4sIII")  # mark, ids, CRC-32 of the ids, 16-bit words that follow
-_MARK = b"IDB1"
-_SLOTS = 4096
+BLOCK_IDS = 2048
+_HEADER = struct.Struct("<4sIII")  # mark, ids, ids in the table, bytes of the packed table
+_MARK = b"IDB2"
+_SLOTS = 2048
+#: Intervals lie on a scale of 2**28. Unpredicted ids share at least 2**20 of it, one for each step of their table.
+_SCALE, _TABLE = 28, 20
 _U = np.uint64
-_TOP, _WORD, _LOW = _U(1 << 48), _U(16), _U((1 << 32) - 1)
+_WORD, _LOW = _U(32), _U((1 << 32) - 1)
 
 
 class _Model:
     """Adaptive predictions for a number of blocks."""
 
     def __init__(self, blocks: int):
-        self.guess = np.zeros((2, blocks, _SLOTS), np.int32)
-        self.sure = np.zeros((2, blocks, _SLOTS), np.int8)
-        self.mix = np.ones((blocks, 16, 3), np.int64)
-        self.tree = np.ones((blocks, 1 + 16 + 256 + 4096, 16), np.uint16)
-        self.last = np.zeros((2, blocks), np.int64)
-
-    def predictions(self, n: int):
-        """Slots of both contexts, both guesses and the state of their confidence."""
-        one, two = self.last[0, :n], self.last[1, :n]
-        slots = (one * 40503 + two * 30011 >> 3) % _SLOTS, one * 40503 % 65521 % _SLOTS
-        rows = np.arange(n)
-        guesses = self.guess[0, rows, slots[0]], self.guess[1, rows, slots[1]]
-        state = self.sure[0, rows, slots[0]] * 4 + self.sure[1, rows, slots[1]]
-        return rows, slots, guesses, state
-
-    def learn(self, n: int, ids: np.ndarray, rows, slots, guesses, state, outcome) -> None:
-        self.mix[rows, state, outcome] += 4
-        for k in (0, 1):
-            right = guesses[k] == ids
-            sure = self.sure[k, rows, slots[k]]
-            self.guess[k, rows, slots[k]] = np.where(right | (sure > 0), guesses[k], ids)
-            self.sure[k, rows, slots[k]] = np.where(right, np.minimum(sure + 1, 3), np.maximum(sure - 1, 0))
-        self.last[1, :n] = self.last[0, :n]
-        self.last[0, :n] = ids
-
-
-def _borders(counts: np.ndarray) -> np.ndarray:
-    """Interval borders of each row's symbols on a scale of 2**16."""
-    borders = np.zeros((len(counts), counts.shape[1] + 1), np.int64)
-    np.cumsum(counts, axis=1, dtype=np.int64, out=borders[:, 1:])
-    return (borders << 16) // borders[:, -1:]
-
-
-class _Writer:
-    def __init__(self, blocks: list[np.ndarray]):
-        self.words = np.zeros((len(blocks), 5 * BLOCK_IDS + 8), np.uint16)
-        self.at = np.zeros(len(blocks), np.int64)
-        self.low = np.zeros(len(blocks), np.uint64)
-        self.range = np.full(len(blocks), (1 << 48) - 1, np.uint64)
-
-    def symbol(self, rows: np.ndarray, borders: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Codes one symbol of each row; symbols are returned as they are."""
-        k = np.arange(len(rows))
-        start, end = borders[k, symbols].astype(np.uint64), borders[k, symbols + 1].astype(np.uint64)
-        step = self.range[rows] >> _WORD
-        low, size = self.low[rows] + step * start, step * (end - start)
-        carry = low >= _TOP
-        if carry.any():
-            low[carry] -= _TOP
-            over = rows[carry]
-            at = self.at[over] - 1
-            while len(over):
-                self.words[over, at] += 1
-                more = self.words[over, at] == 0
-                over, at = over[more], at[more] - 1
-        short = size <= _LOW
-        full = rows[short]
-        self.words[full, self.at[full]] = low[short] >> _U(32)
-        self.at[full] += 1
-        low[short] = (low[short] & _LOW) << _WORD
+        #: By context, block and slot: the guess times 4, plus a confidence of 0 to 3.
+        self.guess = np.zeros(2 * blocks * _SLOTS, np.int32)
+        #: By guess, block and both confidences: how often the guess is right, of 2**16.
+        self.right = np.full(2 * blocks * 16, 1 << 14, np.int32)
+        self.first = np.arange(2 * blocks).reshape(2, blocks)
+        self.last = np.zeros(blocks, np.int64)
+        self.slots = self.first * _SLOTS
+
+    def predict(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Both guesses for the next id of the first n blocks, and the sizes of their intervals."""
+        self.at = self.slots[:, :n]
+        self.held = self.guess[self.at]
+        sure = self.held & 3
+        self.state = self.first[:, :n] * 16 + (sure[0] * 4 + sure[1])
+        self.odds = self.right[self.state]
+        return self.held >> 2, self.odds * 4064 + (1 << 15)
+
+    def learn(self, ids: np.ndarray, same: np.ndarray, hit: np.ndarray) -> None:
+        """Takes in the next ids: which guesses are the same, and which one was used."""
+        held, n = self.held, len(ids)
+        self.guess[self.at] = np.where(same, np.minimum(held + 1, held | 3), np.where(held & 3, held - 1, ids << 2))
+        self.right[self.state] = self.odds + ((hit * 65536 - self.odds) >> 5)
+        mixed = ids * 40503
+        self.slots[0, :n] = self.first[0, :n] * _SLOTS + ((mixed + self.last[:n] * 30011 >> 3) & _SLOTS - 1)
+        self.slots[1, :n] = self.first[1, :n] * _SLOTS + ((mixed >> 4) & _SLOTS - 1)
+        self.last[:n] = ids
+
+
+def _hits(guesses: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which guesses equal the ids, and the first of them for each id."""
+    same = guesses == ids
+    hit = same.copy()
+    hit[1] &= ~same[0]
+    return same, hit
+
+
+def _table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ids, and shares of 2**20 that follow their frequency."""
+    found, counts = np.unique(ids, return_counts=True)
+    if not len(found):
+        return np.zeros(1, np.int64), np.array([1 << _TABLE])
+    shares = 1 + counts * ((1 << _TABLE) - len(found)) // len(ids)
+    shares[shares.argmax()] += (1 << _TABLE) - shares.sum()
+    return found, shares
+
+
+def _rounds(sizes: np.ndarray) -> list[int]:
+    """How many blocks have an id at each place; only the last block may be shorter."""
+    return [len(sizes)] * int(sizes[-1]) + [len(sizes) - 1] * int(sizes[0] - sizes[-1])
+
+
+def _write(starts: np.ndarray, widths: np.ndarray, rounds: list[int]) -> list[bytes]:
+    """Range-codes the intervals of each block (places x blocks)."""
+    blocks = starts.shape[1]
+    row = len(rounds) + 3
+    words = np.zeros(blocks * row, np.uint64)
+    begin = np.arange(blocks) * row
+    at, low, size = begin.copy(), np.zeros(blocks, np.uint64), np.full(blocks, (1 << 64) - 1, np.uint64)
+    for place, n in enumerate(rounds):
+        step = size[:n] >> _U(_SCALE)
+        add = step * starts[place, :n]
+        low[:n] += add
+        carry = np.flatnonzero(low[:n] < add)
+        words[at[carry] - 1] += _U(1)
+        size[:n] = step * widths[place, :n]
+        short = np.flatnonzero(size[:n] <= _LOW)
+        words[at[short]] = low[short] >> _WORD
+        at[short] += 1
+        low[short] <<= _WORD
         size[short] <<= _WORD
-        self.low[rows], self.range[rows] = low, size
-        return symbols
-
-    def finish(self) -> list[bytes]:
-        for shift in (32, 16, 0):
-            self.words[np.arange(len(self.at)), self.at] = self.low >> _U(shift) & _U(0xFFFF)
-            self.at += 1
-        return [row[:n].astype("<u2").tobytes() for row, n in zip(self.words, self.at)]
-
-
-class _Reader:
-    def __init__(self, blocks: list[bytes]):
-        self.words = np.zeros((len(blocks), max(map(len, blocks)) // 2 + 4), np.uint64)
-        for row, data in zip(self.words, blocks):
-            row[:len(data) // 2] = np.frombuffer(data, "<u2")
-        self.code = self.words[:, 0] << _U(32) | self.words[:, 1] << _WORD | self.words[:, 2]
-        self.at = np.full(len(blocks), 3, np.int64)
-        self.range = np.full(len(blocks), (1 << 48) - 1, np.uint64)
-
-    def symbol(self, rows: np.ndarray, borders: np.ndarray, _symbols) -> np.ndarray:
-        """Reads one symbol of each row."""
-        step = self.range[rows] >> _WORD
-        value = np.minimum(self.code[rows] // step, _U(0xFFFF)).astype(np.int64)
-        symbols = (borders[:, 1:-1] <= value[:, None]).sum(axis=1)
-        k = np.arange(len(rows))
-        start, end = borders[k, symbols].astype(np.uint64), borders[k, symbols + 1].astype(np.uint64)
-        code, size = self.code[rows] - step * start, step * (end - start)
-        short = size <= _LOW
-        full = rows[short]
-        code[short] = code[short] << _WORD | self.words[full, self.at[full]]
-        self.at[full] += 1
-        size[short] <<= _WORD
-        self.code[rows], self.range[rows] = code, size
-        return symbols
-
-
-def _run(coder, sizes: np.ndarray, ids: np.ndarray | None) -> np.ndarray:
-    """Codes ids (blocks x places), or reads them if None. sizes must not grow."""
-    model, reading = _Model(len(sizes)), ids is None
-    ids = np.zeros((len(sizes), sizes[0]), np.int64) if reading else ids
-    for place in range(sizes[0]):
-        n = int(np.searchsorted(-sizes, -place, "left"))
-        rows, slots, guesses, state = model.predictions(n)
-        now = ids[:n, place]
-        outcome = None if reading else np.where(now == guesses[0], 0, np.where(now == guesses[1], 1, 2))
-        outcome = coder.symbol(rows, _borders(model.mix[rows, state]), outcome)
-        if reading:
-            now = np.where(outcome == 0, guesses[0], guesses[1]).astype(np.int64)
-        new = rows[outcome == 2]
-        if len(new):
-            node, value = np.zeros(len(new), np.int64), np.zeros(len(new), np.int64)
-            for shift, first in ((12, 0), (8, 1), (4, 17), (0, 273)):
-                node = first + value
-                counts = model.tree[new, node]
-                part = coder.symbol(new, _borders(counts), None if reading else now[new] >> shift & 15)
-                model.tree[new, node, part] += 4
-                value = value << 4 | part
-            now[new] = value
-        if reading:
-            ids[:n, place] = now
-        model.learn(n, now, rows, slots, guesses, state, outcome)
-    return ids
+    for part in (low >> _WORD, low & _LOW):
+        words[at] = part
+        at += 1
+    while (over := np.flatnonzero(words > _LOW)).size:  # carries that run through several words
+        words[over] &= _LOW
+        words[over - 1] += _U(1)
+    return [words[a:b].astype("<u4").tobytes() for a, b in zip(begin, at)]
 
 
 def pack(ids: np.ndarray) -> bytes:
-    """Blocks for a row of ids below 2**16, one after another."""
+    """A row of ids below 2**16 as a table and blocks."""
     ids = np.asarray(ids, np.int64)
     if not len(ids):
         return b""
-    blocks = [ids[k:k + BLOCK_IDS] for k in range(0, len(ids), BLOCK_IDS)]
-    sizes = np.array([len(b) for b in blocks])
-    padded = np.zeros((len(blocks), sizes[0]), np.int64)
-    for row, block in zip(padded, blocks):
-        row[:len(block)] = block
-    writer = _Writer(blocks)
-    _run(writer, sizes, padded)
-    return b"".join(_HEADER.pack(_MARK, len(block), zlib.crc32(block.astype("<u4").tobytes()), len(data) // 2) + data
-                    for block, data in zip(blocks, writer.finish()))
+    sizes = np.full(-(-len(ids) // BLOCK_IDS), min(BLOCK_IDS, len(ids)))
+    sizes[-1] = len(ids) - (len(sizes) - 1) * BLOCK_IDS
+    rounds = _rounds(sizes)
+    places = np.zeros((len(sizes), len(rounds)), np.int32)
+    places.ravel()[:len(ids)] = ids
+    places = np.ascontiguousarray(places.T)
+    starts, widths = np.zeros(places.shape, np.uint32), np.zeros(places.shape, np.uint32)
+    new = np.zeros(places.shape, bool)
+    model = _Model(len(sizes))
+    for place, n in enumerate(rounds):
+        now = places[place, :n].astype(np.int64)
+        guesses, wide = model.predict(n)
+        same, hit = _hits(guesses, now)
+        new[place, :n] = ~(hit[0] | hit[1])
+        starts[place, :n] = np.where(hit[0], 0, np.where(hit[1], wide[0], wide[0] + wide[1]))
+        widths[place, :n] = np.where(hit[0], wide[0], wide[1])
+        model.learn(now, same, hit)
+    found, shares = _table(places[new])
+    ends = np.zeros(1 << 16, np.int64)
+    ends[found] = shares.cumsum()
+    share = np.zeros(1 << 16, np.int64)
+    share[found] = shares
+    first, left = starts[new].astype(np.int64), ends[places[new]]
+    room = (1 << _SCALE) - first
+    begin = room * (left - share[places[new]]) >> _TABLE
+    starts[new], widths[new] = first + begin, (room * left >> _TABLE) - begin
+    table = zlib.compress(np.diff(found, prepend=0).astype("<u2").tobytes() + shares.astype("<u4").tobytes())
+    blocks = _write(starts, widths, rounds)
+    checks = [zlib.crc32(ids[k * BLOCK_IDS:(k + 1) * BLOCK_IDS].astype("<u4").tobytes()) for k in range(len(blocks))]
+    heads = np.array([[len(block) // 4 for block in blocks], checks], "<u4").tobytes()
+    return b"".join([_HEADER.pack(_MARK, len(ids), len(found), len(table)), table, heads, *blocks])
+
+
+def _parts(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sizes of the blocks, their CRCs and words (one row each), and the table."""
+    mark, n, different, packed = _HEADER.unpack_from(data)
+    if mark != _MARK or not n:
+        raise ValueError("not a row of ids")
+    at = _HEADER.size + packed
+    table = zlib.decompress(data[_HEADER.size:at])
+    found = np.frombuffer(table, "<u2", different).astype(np.int64).cumsum()
+    shares = np.frombuffer(table, "<u4", different, 2 * different).astype(np.int64)
+    sizes = np.full(-(-n // BLOCK_IDS), min(BLOCK_IDS, n))
+    sizes[-1] = n - (len(sizes) - 1) * BLOCK_IDS
+    lengths, checks = np.frombuffer(data, "<u4", 2 * len(sizes), at).reshape(2, -1).astype(np.int64)
+    ends = lengths.cumsum()
+    rest = np.frombuffer(data, "<u4", ends[-1], at + 8 * len(sizes))
+    words = np.zeros((len(sizes), lengths.max() + 2), np.uint64)
+    for row, length, end in zip(words, lengths, ends):
+        row[:length] = rest[end - length:end]
+    if shares.sum() != 1 << _TABLE:
+        raise ValueError("the table of a row of ids is damaged")
+    return sizes, checks, words, found, shares
 
 
 def unpack(data: bytes) -> np.ndarray:
-    """The ids of packed blocks. Raises ValueError where a block is damaged."""
-    sizes, checks, blocks, at = [], [], [], 0
-    while at < len(data):
-        mark, n, check, words = _HEADER.unpack_from(data, at)
-        at += _HEADER.size
-        if mark != _MARK or at + 2 * words > len(data):
-            raise ValueError("not a block of ids")
-        sizes.append(n)
-        checks.append(check)
-        blocks.append(data[at:at + 2 * words])
-        at += 2 * words
-    if not blocks:
+    """The ids of a packed row. Raises ValueError where it is damaged."""
+    if not data:
         return np.empty(0, np.int64)
-    rows = _run(_Reader(blocks), np.array(sizes), None)
-    ids = [row[:n] for row, n in zip(rows, sizes)]
-    if any(zlib.crc32(b.astype("<u4").tobytes()) != check for b, check in zip(ids, checks)):
-        raise ValueError("a block of ids fails its checksum")
-    return np.concatenate(ids)
+    try:
+        sizes, checks, words, found, shares = _parts(data)
+    except (struct.error, zlib.error) as error:
+        raise ValueError("a row of ids is damaged") from error
+    # The place in found of every step of the table, and where the steps of each place begin.
+    steps, ends = np.repeat(np.arange(len(found), dtype=np.uint16), shares), shares.cumsum()
+    rounds, model = _rounds(sizes), _Model(len(sizes))
+    places = np.zeros((len(rounds), len(sizes)), np.int32)
+    row, words = words.shape[1], words.ravel()
+    at = np.arange(len(sizes)) * row + 2
+    code, size = words[at - 2] << _WORD | words[at - 1], np.full(len(sizes), (1 << 64) - 1, np.uint64)
+    last = len(words) - 1
+    for place, n in enumerate(rounds):
+        guesses, wide = model.predict(n)
+        step = size[:n] >> _U(_SCALE)
+        value = np.minimum(code[:n] // step, _U((1 << _SCALE) - 1)).astype(np.int64)
+        first = (wide[0] + wide[1]).astype(np.int64)
+        now = np.where(value < wide[0], guesses[0], guesses[1]).astype(np.int64)
+        start, width = np.where(value < wide[0], 0, wide[0]).astype(np.int64), np.where(value < wide[0], wide[0], wide[1]).astype(np.int64)
+        new = np.flatnonzero(value >= first)
+        room = (1 << _SCALE) - first[new]
+        k = steps[((value[new] - first[new] + 1 << _TABLE) - 1) // room]
+        begin = room * (ends[k] - shares[k]) >> _TABLE
+        now[new], start[new], width[new] = found[k], first[new] + begin, (room * ends[k] >> _TABLE) - begin
+        code[:n] -= step * start.astype(np.uint64)
+        size[:n] = step * width.astype(np.uint64)
+        short = np.flatnonzero(size[:n] <= _LOW)
+        code[short] = code[short] << _WORD | words[np.minimum(at[short], last)]
+        at[short] += 1
+        size[short] <<= _WORD
+        places[place, :n] = now
+        same, hit = _hits(guesses, now)
+        model.learn(now, same, hit)
+    ids = places.T.ravel()[:sizes.sum()].astype(np.int64)
+    for k, check in enumerate(checks):
+        if zlib.crc32(ids[k * BLOCK_IDS:(k + 1) * BLOCK_IDS].astype("<u4").tobytes()) != check:
+            raise ValueError("a block of ids fails its checksum")
+    return ids

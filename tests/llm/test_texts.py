@@ -48,6 +48,23 @@ def test_range_coder_round_trip(ids):
     assert range_coder.unpack(range_coder.pack(np.array(ids))).tolist() == ids
 
 
+def test_rows_of_many_blocks_are_coded_quickly():
+    # Made up for the test: ids that mostly follow each other in the same order, and a last block of one id.
+    rng = np.random.default_rng(1)
+    ids = np.where(rng.random(1 << 20) < 0.6, np.arange(1 << 20) % 5000, rng.zipf(1.2, 1 << 20) % 50_000)
+    ids = np.append(ids, 65_535)
+    began = time.process_time()
+    data = range_coder.pack(ids)
+    assert np.array_equal(range_coder.unpack(data), ids) and len(data) < 2 * len(ids)
+    assert time.process_time() - began < 5
+
+
+@pytest.mark.parametrize("text", ["a<|endoftext|>b", "x" + " " * 3_000_000 + "y", "don't \u1c89 \ua7ca  \n\n 12,5", "\ud55c\uad6d\uc5b4 na\u00efve", ""])
+def test_compiled_encoding_gives_the_same_ids(text):
+    codec = byte_bpe.load(byte_bpe.vocabulary_path())
+    assert codec.encode_compiled(text) == codec.encode(text)
+
+
 def test_damaged_block_is_noticed():
     data = bytearray(range_coder.pack(np.arange(500)))
     data[40] ^= 1
